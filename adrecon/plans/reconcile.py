@@ -63,7 +63,12 @@ class Reconciliation:
 
     def __init__(self, spark: SparkSession, log_raw: DataFrame, plan_cells: DataFrame,
                  layout: str = "A", cutoff: dt.date | None = None, cfg: ReconConfig = RECON,
-                 persist: bool = True, positional: bool = False):
+                 persist: bool = True, positional: bool = False, window=None,
+                 clients: DataFrame | None = None):
+        """``window`` fixes the date window instead of deriving it from the log;
+        ``clients`` (one ``client`` column, nulls allowed) limits the report to
+        those clients, for incremental runs that redo only affected clients.
+        """
         self.spark = spark
         self.log_raw = log_raw
         self.plan_cells = plan_cells
@@ -72,6 +77,8 @@ class Reconciliation:
         self.cfg = cfg
         self.persist = persist
         self.positional = positional
+        self._window = window
+        self.clients = clients
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return materialize(self.spark, df, f"{name}-{self.layout.name}") if self.persist else df
@@ -79,6 +86,8 @@ class Reconciliation:
     # ---- conform -------------------------------------------------------
     @cached_property
     def window(self):
+        if self._window is not None:
+            return self._window
         return conform.date_window(self.log_raw, self.layout.date_column, self.cutoff)
 
     @cached_property
@@ -89,6 +98,14 @@ class Reconciliation:
             df = conform.conform_airings_b(self.log_raw, self.window, self.cfg.layout_b_channels)
         return self._keep(df, "airings")
 
+    @cached_property
+    def client_airings(self) -> DataFrame:
+        """Conformed airings of the clients this run reports on."""
+        if self.clients is None:
+            return self.airings
+        wanted = self.clients.select(F.col("client").alias("_c")).distinct()
+        return self.airings.join(wanted, self.airings["client"].eqNullSafe(wanted["_c"]), "left_semi")
+
     @cached_property
     def vocabulary(self) -> DataFrame:
         return conform.channel_vocabulary(self.airings, self.cfg.base_channel_vocabulary)
@@ -99,7 +116,7 @@ class Reconciliation:
 
     @cached_property
     def resolution(self) -> DataFrame:
-        clients = self.airings.select("client", F.col("brand_key").alias("client_key"))
+        clients = self.client_airings.select("client", F.col("brand_key").alias("client_key"))
         plan_keys = self.plan.select(F.col("brand_key").alias("plan_key"))
         return conform.brand_resolution(clients, plan_keys)
 
@@ -111,7 +128,7 @@ class Reconciliation:
     @cached_property
     def group_airings(self) -> DataFrame:
         """Airings of clients with a plan, on a known channel: the ones that get matched."""
-        a = self.airings.where(F.col("client").isNotNull() & F.col("channel").isNotNull())
+        a = self.client_airings.where(F.col("client").isNotNull() & F.col("channel").isNotNull())
         return a.join(self.resolved_clients, "client", "left_semi")
 
     @cached_property
@@ -206,7 +223,7 @@ class Reconciliation:
     def passthrough(self) -> DataFrame:
         """Airings left unlabelled: no client, a client without plan, or no channel."""
         planned = self.resolved_clients.withColumn("_planned", F.lit(True))
-        a = self.airings.join(planned, "client", "left")
+        a = self.client_airings.join(planned, "client", "left")
         reason = (
             F.when(F.col("client").isNull(), F.lit("no_client"))
             .when(F.col("_planned").isNull(), F.lit("no_plan"))
@@ -217,7 +234,7 @@ class Reconciliation:
     @cached_property
     def channel_display(self) -> DataFrame:
         """One channel spelling per client and channel key: first airing's, else first slot's."""
-        aired = (self.airings.where(F.col("client").isNotNull() & F.col("channel").isNotNull())
+        aired = (self.client_airings.where(F.col("client").isNotNull() & F.col("channel").isNotNull())
                  .groupBy("client", "channel_key")
                  .agg(F.min_by("channel", "row_id").alias("channel")))
         if not self.layout.full_calendar:
