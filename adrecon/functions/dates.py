@@ -14,22 +14,23 @@ _DASH = r"^(\d{2})-(\d{2})-(\d{4})(?: 00:00:00)?$"
 _ISO = r"^(\d{4})-(\d{2})-(\d{2})(?: 00:00:00)?$"
 
 
-def _iso(y: Column, m: Column, d: Column) -> Column:
-    return F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
+# Marks texts already rewritten to year-month-day, so that a text of another
+# shape that happens to look like one is not accepted.
+_MARK = "\u0001"
 
 
 def day_first_date(raw: Column) -> Column:
-    """Date of a day-first text, or null when the text is not a valid calendar day."""
+    """Date of a day-first text, or null when the text is not a valid calendar day.
+
+    Each accepted shape is rewritten to a marked year-month-day text by a
+    chain of regular-expression replacements (each reads the text once), then
+    parsed strictly; impossible days such as 32/01 give null.
+    """
     s = trim_ws(raw)
-    text = (
-        F.when(s.rlike(_SLASH), _iso(F.regexp_extract(s, _SLASH, 3), F.regexp_extract(s, _SLASH, 2),
-                                      F.regexp_extract(s, _SLASH, 1)))
-        .when(s.rlike(_DASH), _iso(F.regexp_extract(s, _DASH, 3), F.regexp_extract(s, _DASH, 2),
-                                   F.regexp_extract(s, _DASH, 1)))
-        .when(s.rlike(_ISO), _iso(F.regexp_extract(s, _ISO, 1), F.regexp_extract(s, _ISO, 2),
-                                  F.regexp_extract(s, _ISO, 3)))
-    )
-    return F.try_to_date(text, "yyyy-MM-dd")
+    s = F.regexp_replace(s, _SLASH, _MARK + "$3-$2-$1")
+    s = F.regexp_replace(s, _DASH, _MARK + "$3-$2-$1")
+    s = F.regexp_replace(s, _ISO, _MARK + "$1-$2-$3")
+    return F.when(s.startswith(_MARK), F.try_to_date(F.substring(s, 2, 12), "y-M-d"))
 
 
 def month_start(d: Column) -> Column:

@@ -54,10 +54,6 @@ def _fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     return "".join(src) + "".join(drops), "".join(dst), tuple(multi)
 
 
-def _java_class(chars: list[str]) -> str:
-    return "[" + "".join(f"\\x{{{ord(c):X}}}" for c in chars) + "]"
-
-
 def trim_ws(col: Column) -> Column:
     """Remove leading and trailing white space of any kind (tabs, no-break spaces...)."""
     return F.regexp_replace(col, rf"^{WS_CLASS}+|{WS_CLASS}+$", "")
@@ -74,7 +70,8 @@ def fold(col: Column) -> Column:
     table = F.create_map(*[F.lit(x) for pair in multi for x in pair])
     rewritten = F.array_join(
         F.transform(F.split(col, ""), lambda c: F.coalesce(F.try_element_at(table, c), c)), "")
-    has_multi = col.rlike(_java_class([ch for ch, _ in multi]))
+    multi_chars = "".join(ch for ch, _ in multi)
+    has_multi = F.length(F.translate(col, multi_chars, "")) != F.length(col)
     expanded = F.when(has_multi, rewritten).otherwise(col)
     decomposed = F.translate(expanded, src, dst)
     upper = F.upper(decomposed)

@@ -15,13 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrecon.functions.text import brand_key, brand_normalized, channel_key, fold, section_label
-from adrecon.functions.times import (
-    broadcast_minute,
-    code_digits,
-    code_parts,
-    fraction_air_seconds,
-    text_air_seconds,
-)
+from adrecon.functions.times import broadcast_minute, fraction_air_seconds, text_air_seconds
 from adrecon.operators.matching import AIRING
 from adrecon.plans import conform
 from adrecon.plans.reconcile import REPORT_COLUMNS, REPORT_COLUMNS_B, Reconciliation
@@ -62,12 +56,9 @@ def code_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Every booked or screen break code read as digits, minutes and overnight flag."""
     p = read_table(spark, folder, "plan_cells").select(F.col("plan_code").alias("code"))
     b = read_table(spark, folder, "airing_log_b").select(F.col("code_ecran").alias("code"))
-    codes = p.unionByName(b).where(F.col("code").isNotNull()).distinct()
-    digits = code_digits(F.col("code"))
-    parts = code_parts(digits)
-    return codes.select("code", digits.alias("digits"), parts["raw_minutes"].alias("raw_minutes"),
-                        parts["clock_minute"].alias("clock_minute"), parts["overnight"].alias("overnight"),
-                        parts["plan_minute"].alias("plan_minute"))
+    codes = conform.with_code_parts(p.unionByName(b).where(F.col("code").isNotNull()).distinct(), "code")
+    return codes.select("code", F.col("code_digits").alias("digits"), "parts.raw_minutes", "parts.clock_minute",
+                        "parts.overnight", "parts.plan_minute")
 
 
 def air_times_a(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,10 +113,10 @@ def _settle_partition(batches: Iterator[pd.DataFrame], cfg: ReconConfig) -> Iter
             elif minute is not None:
                 backlog.add(minute)
         if out:
-            frame = pd.DataFrame(out, columns=["client", "channel_key", "date", "row_id", "comment",
-                                               "consumed_minute"])
-            frame["consumed_minute"] = frame["consumed_minute"].astype("Int64")
-            yield frame
+            c, ch, d, rid, com, cons = (list(v) for v in zip(*out))
+            yield pd.DataFrame({"client": c, "channel_key": ch, "date": d,
+                                "row_id": pd.array(rid, dtype="Int64"), "comment": com,
+                                "consumed_minute": pd.array(cons, dtype="Int64")})
 
 
 def settle_make_goods(unpaired_airings: DataFrame, missed_slots: DataFrame,

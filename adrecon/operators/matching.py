@@ -13,7 +13,7 @@ Steps of a day, in order:
    same code digits, whatever the time gap (layout B only);
 2. aligned: a minimum-cost order-preserving alignment of what is left
    (``align``), or, as an alternative, rank pairing with neighbour swaps
-   (``positional_pairs``);
+   (``match_day(positional=True)``);
 3. nearest: each still unpaired timed airing, in airing order, takes the
    nearest free slot.  There is no distance limit.
 """
@@ -34,8 +34,11 @@ AIRING, SLOT = 0, 1
 
 MATCH_SCHEMA = (
     "client string, channel_key string, date date, kind int, id bigint, "
-    "partner bigint, method string, gap int"
+    "partner bigint, method string, gap int, minute int, partner_minute int, "
+    "label string, partner_label string"
 )
+_OUT_COLS = ["client", "channel_key", "date", "kind", "id", "partner", "method", "gap", "minute",
+             "partner_minute", "label", "partner_label"]
 
 
 def pair_cost(rt, pm, cfg: ReconConfig = RECON) -> int:
@@ -195,26 +198,28 @@ def _emit_group(key, rows, exact: bool, positional: bool, cfg, out: list) -> Non
     air_code = [r[3] for r in airs] if exact else None
     slot_code = [r[3] for r in slots] if exact else None
     assign, method = match_day(air_min, slot_min, air_code, slot_code, positional, cfg)
-    slot_partner = [None] * len(slots)
-    slot_method = [None] * len(slots)
-    slot_gap = [None] * len(slots)
+    slot_partner: list = [None] * len(slots)
     client, channel, date = key
     for i, r in enumerate(airs):
         j = assign[i]
         if j is None:
-            out.append((client, channel, date, AIRING, r[1], None, None, None))
+            out.append((client, channel, date, AIRING, r[1], None, None, None, r[2], None, r[4], None))
             continue
-        rt, pm = air_min[i], slot_min[j]
-        gap = abs(rt - pm) if rt is not None and pm is not None else None
-        slot_partner[j], slot_method[j], slot_gap[j] = r[1], method[i], gap
-        out.append((client, channel, date, AIRING, r[1], slots[j][1], method[i], gap))
-    for j, r in enumerate(slots):
-        out.append((client, channel, date, SLOT, r[1], slot_partner[j], slot_method[j], slot_gap[j]))
+        s = slots[j]
+        gap = abs(r[2] - s[2]) if r[2] is not None and s[2] is not None else None
+        slot_partner[j] = (r, method[i], gap)
+        out.append((client, channel, date, AIRING, r[1], s[1], method[i], gap, r[2], s[2], r[4], s[4]))
+    for j, s in enumerate(slots):
+        p = slot_partner[j]
+        if p is None:
+            out.append((client, channel, date, SLOT, s[1], None, None, None, s[2], None, s[4], None))
+        else:
+            r, m, gap = p
+            out.append((client, channel, date, SLOT, s[1], r[1], m, gap, s[2], r[2], s[4], r[4]))
 
 
 def _match_partition(batches: Iterator[pd.DataFrame], exact: bool, positional: bool,
                      cfg: ReconConfig) -> Iterator[pd.DataFrame]:
-    cols = ["client", "channel_key", "date", "kind", "id", "partner", "method", "gap"]
     key = None
     rows: list = []
     for pdf in batches:
@@ -226,26 +231,32 @@ def _match_partition(batches: Iterator[pd.DataFrame], exact: bool, positional: b
         ids = pdf["id"].tolist()
         minutes = pdf["minute"].tolist()
         codes = pdf["code"].tolist()
+        labels = pdf["label"].tolist()
         for t in range(len(ids)):
             k = (clients[t], channels[t], dates[t])
             if k != key:
                 if rows:
                     _emit_group(key, rows, exact, positional, cfg, out)
                 key, rows = k, []
-            rows.append((kinds[t], ids[t], _minute(minutes[t]), codes[t]))
+            rows.append((kinds[t], ids[t], _minute(minutes[t]), codes[t], labels[t]))
         if out:
-            yield _frame(out, cols)
+            yield _frame(out)
     if rows:
         out = []
         _emit_group(key, rows, exact, positional, cfg, out)
-        yield _frame(out, cols)
+        yield _frame(out)
+
+
+_INT_COLS = {"kind", "id", "partner", "gap", "minute", "partner_minute"}
 
 
-def _frame(rows: list, cols: list[str]) -> pd.DataFrame:
-    pdf = pd.DataFrame(rows, columns=cols)
-    for c in ("partner", "gap"):
-        pdf[c] = pdf[c].astype("Int64")
-    return pdf
+def _frame(rows: list) -> pd.DataFrame:
+    """Rows to a frame; integer columns are built as nullable Int64 so ids above 2**53 stay exact."""
+    cols = list(zip(*rows))
+    return pd.DataFrame({
+        name: pd.array(list(values), dtype="Int64") if name in _INT_COLS else list(values)
+        for name, values in zip(_OUT_COLS, cols)
+    })
 
 
 def match_spots(events: DataFrame, exact: bool, positional: bool = False,
@@ -253,13 +264,16 @@ def match_spots(events: DataFrame, exact: bool, positional: bool = False,
     """Run the day matching over all groups of ``events``.
 
     ``events`` has client, channel_key, date, kind (0 airing, 1 slot), id,
-    minute (broadcast minute, nullable) and code (digits, nullable).  The
-    result has one row per input event: its partner id (the slot of an
-    airing, the airing of a slot) or null, the method and the minute gap.
+    minute (broadcast minute, nullable), code (digits, nullable) and label
+    (text carried along, such as the booked code).  The result has one row
+    per input event: its partner id (the slot of an airing, the airing of a
+    slot) or null, the method, the minute gap, and both sides' minutes and
+    labels, so reports need no join back to the inputs.
     """
     ordered = (
         events.select(*GROUP_KEYS, F.col("kind").cast("int"), F.col("id").cast("bigint"),
-                      F.col("minute").cast("int"), F.col("code").cast("string"))
+                      F.col("minute").cast("int"), F.col("code").cast("string"),
+                      F.col("label").cast("string"))
         .repartition(*GROUP_KEYS)
         .sortWithinPartitions(*GROUP_KEYS, "kind", F.asc_nulls_last("minute"), "id")
     )

@@ -23,6 +23,7 @@ from adrecon.functions.times import (
     text_air_seconds,
     trim_code,
 )
+from adrecon.operators.keys import with_text_keys
 from adrecon.sources.tables import LAYOUT_A_KEYS, LAYOUT_B_KEYS, bind_key_columns, find_column
 
 
@@ -83,7 +84,7 @@ def conform_airings_a(raw: DataFrame, window) -> DataFrame:
         _optional(raw, "rang_e", ["range", "rang"], "int"),
         _optional(raw, "encomb_e", ["encombe", "encombrement"], "int"),
     ]
-    return (
+    out = (
         raw.where(_in_window(date, window))
         .select(
             F.col("row_id").cast("bigint").alias("row_id"),
@@ -93,13 +94,13 @@ def conform_airings_a(raw: DataFrame, window) -> DataFrame:
             seconds.alias("air_seconds"),
             *payload,
         )
-        .withColumn("channel_key", channel_key(F.col("channel")))
-        .withColumn("brand_key", brand_key(F.col("client")))
         .withColumn("air_minute", broadcast_minute(F.col("air_seconds")))
-        .select("row_id", "date", "channel", "channel_key", "client", "brand_key", "air_seconds",
-                "air_minute", "message", "produit", "raison_sociale", "format_sec", "avant", "apres",
-                "rang_e", "encomb_e")
     )
+    out = with_text_keys(out, "channel", {"channel_key": channel_key})
+    out = with_text_keys(out, "client", {"brand_key": brand_key})
+    return out.select("row_id", "date", "channel", "channel_key", "client", "brand_key", "air_seconds",
+                      "air_minute", "message", "produit", "raison_sociale", "format_sec", "avant", "apres",
+                      "rang_e", "encomb_e")
 
 
 LAYOUT_B_PAYLOAD = [
@@ -128,12 +129,11 @@ def conform_airings_b(raw: DataFrame, window, channels=RECON.layout_b_channels)
             fraction_air_seconds(F.col(keys["time"]).cast("double")).alias("air_seconds"),
             *payload,
         )
-        .withColumn("channel_key", channel_key(F.col("channel")))
-        .where(F.col("channel_key").isin(*channels))
-        .withColumn("brand_key", brand_key(F.col("client")))
         .withColumn("air_minute", broadcast_minute(F.col("air_seconds")))
         .withColumn("screen_digits", code_digits(F.col("code_ecran")))
     )
+    out = with_text_keys(out, "channel", {"channel_key": channel_key}).where(F.col("channel_key").isin(*channels))
+    out = with_text_keys(out, "client", {"brand_key": brand_key})
     return out.select("row_id", "date", "channel", "channel_key", "client", "brand_key", "air_seconds",
                       "air_minute", "screen_digits", *[n for n, _ in LAYOUT_B_PAYLOAD])
 
@@ -187,39 +187,49 @@ def sheet_labels(sheet_names: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def _plan_reason() -> Column:
-    code = trim_code(F.col("plan_code"))
-    return (
+def _with_plan_checks(plan_cells: DataFrame) -> DataFrame:
+    """Plan rows with their trimmed code, parsed day and reject reason (null when kept)."""
+    checked = plan_cells.withColumn("_code", trim_code(F.col("plan_code"))).withColumn(
+        "_date", day_first_date(F.col("date_raw")))
+    reason = (
         F.when(F.col("row_no") <= 1, F.lit("header"))
-        .when(F.col("plan_code").isNull() | (code == ""), F.lit("blank_code"))
-        .when(day_first_date(F.col("date_raw")).isNull(), F.lit("bad_date"))
+        .when(F.col("plan_code").isNull() | (F.col("_code") == ""), F.lit("blank_code"))
+        .when(F.col("_date").isNull(), F.lit("bad_date"))
     )
+    return checked.withColumn("reason", reason)
 
 
 def plan_rejects(plan_cells: DataFrame) -> DataFrame:
     """Plan workbook rows that cannot become booked slots, with the first reason that applies."""
     return (
-        plan_cells.withColumn("reason", _plan_reason())
+        _with_plan_checks(plan_cells)
         .where(F.col("reason").isNotNull())
         .select("slot_id", "workbook", "sheet_name", "row_no", "date_raw", "plan_code", "reason")
     )
 
 
+def with_code_parts(df: DataFrame, code_col: str, prefix: str = "") -> DataFrame:
+    """Add the code's digits and its parsed parts as columns.
+
+    The digits are a column of their own so the parts reference them instead
+    of repeating the digit extraction in every part.
+    """
+    out = df.withColumn(f"{prefix}code_digits", code_digits(F.col(code_col)))
+    parts = code_parts(F.col(f"{prefix}code_digits"))
+    return out.withColumn(f"{prefix}parts", parts)
+
+
 def conform_plan(plan_cells: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Booked slots: brand and channel from the sheet label, day, code and broadcast minute."""
-    kept = plan_cells.where(_plan_reason().isNull())
+    kept = _with_plan_checks(plan_cells).where(F.col("reason").isNull())
     labels = sheet_labels(kept, vocabulary)
-    code = trim_code(F.col("plan_code"))
-    parts = code_parts(code_digits(code))
+    rows = with_code_parts(
+        kept.select(F.col("slot_id").cast("bigint").alias("slot_id"), "workbook", "sheet_name",
+                    F.col("_date").alias("date"), F.col("_code").alias("plan_code")),
+        "plan_code")
     return (
-        kept.select(
-            F.col("slot_id").cast("bigint").alias("slot_id"), "workbook", "sheet_name",
-            day_first_date(F.col("date_raw")).alias("date"),
-            code.alias("plan_code"),
-            code_digits(code).alias("code_digits"),
-            parts["overnight"].alias("overnight"),
-            parts["plan_minute"].alias("plan_minute"),
-        )
+        rows.select("slot_id", "workbook", "sheet_name", "date", "plan_code", "code_digits",
+                    F.col("parts.overnight").alias("overnight"), F.col("parts.plan_minute").alias("plan_minute"))
         .join(labels, "sheet_name", "left")
         .select("slot_id", "workbook", "sheet_name", "brand", "brand_key", "channel", "channel_key",
                 "date", "plan_code", "overnight", "plan_minute", "code_digits")

@@ -21,7 +21,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrecon.config import RECON, ReconConfig
@@ -169,15 +169,16 @@ class Reconciliation:
     # ---- matching ------------------------------------------------------
     @cached_property
     def matches(self) -> DataFrame:
-        """One row per group airing and group slot: partner, method and gap."""
-        code = F.col("screen_digits") if self.layout.exact_codes else F.lit(None).cast("string")
+        """One row per group airing and group slot: partner, method, gap, both minutes and codes."""
+        none = F.lit(None).cast("string")
+        code = F.col("screen_digits") if self.layout.exact_codes else none
         airs = self.group_airings.select(
             "client", "channel_key", "date", F.lit(AIRING).alias("kind"), F.col("row_id").alias("id"),
-            F.col("air_minute").alias("minute"), code.alias("code"))
-        slot_code = F.col("code_digits") if self.layout.exact_codes else F.lit(None).cast("string")
+            F.col("air_minute").alias("minute"), code.alias("code"), none.alias("label"))
+        slot_code = F.col("code_digits") if self.layout.exact_codes else none
         slots = self.group_slots.select(
             "client", "channel_key", "date", F.lit(SLOT).alias("kind"), F.col("slot_id").alias("id"),
-            F.col("plan_minute").alias("minute"), slot_code.alias("code"))
+            F.col("plan_minute").alias("minute"), slot_code.alias("code"), F.col("plan_code").alias("label"))
         out = match_spots(airs.unionByName(slots), exact=self.layout.exact_codes,
                           positional=self.positional, cfg=self.cfg)
         return self._keep(out, "matches-positional" if self.positional else "matches")
@@ -185,37 +186,34 @@ class Reconciliation:
     @cached_property
     def pairs(self) -> DataFrame:
         """Matched pairs with both minutes and the slot's code."""
-        m = self.matches.where((F.col("kind") == AIRING) & F.col("partner").isNotNull()).select(
+        return self.matches.where((F.col("kind") == AIRING) & F.col("partner").isNotNull()).select(
             "client", "channel_key", "date", F.col("id").alias("row_id"), F.col("partner").alias("slot_id"),
-            "method", "gap")
-        air = self.group_airings.select("client", "row_id", "air_minute")
-        slots = self.group_slots.select("client", "slot_id", "plan_minute", "plan_code")
-        return m.join(air, ["client", "row_id"]).join(slots, ["client", "slot_id"])
+            "method", "gap", F.col("minute").alias("air_minute"), F.col("partner_minute").alias("plan_minute"),
+            F.col("partner_label").alias("plan_code"))
+
+    def _shift(self) -> Column:
+        return F.when(F.col("air_minute").isNotNull() & F.col("plan_minute").isNotNull()
+                      & (F.abs(F.col("air_minute") - F.col("plan_minute")) > self.cfg.shift_minutes),
+                      F.lit(SHIFTED))
 
     @cached_property
     def shift_flags(self) -> DataFrame:
         """Matched airings with their slot's code, flagged when aired too far from it."""
-        shifted = (F.col("air_minute").isNotNull() & F.col("plan_minute").isNotNull()
-                   & (F.abs(F.col("air_minute") - F.col("plan_minute")) > self.cfg.shift_minutes))
         return self.pairs.select("client", "row_id", "slot_id", "plan_code", "plan_minute",
-                                 F.when(shifted, F.lit(SHIFTED)).alias("comment"))
+                                 self._shift().alias("comment"))
 
     @cached_property
     def unaired(self) -> DataFrame:
         """Slots of a reconciled day that no airing took."""
-        free = self.matches.where((F.col("kind") == SLOT) & F.col("partner").isNull()).select(
-            "client", F.col("id").alias("slot_id"))
-        rows = self.group_slots.join(free, ["client", "slot_id"])
-        return rows.select("client", "channel_key", "date", "slot_id", "plan_code", "plan_minute",
-                           F.month("date").alias("month"), F.year("date").alias("year"),
-                           F.lit(NOT_AIRED).alias("comment"))
+        return self.matches.where((F.col("kind") == SLOT) & F.col("partner").isNull()).select(
+            "client", "channel_key", "date", F.col("id").alias("slot_id"), F.col("label").alias("plan_code"),
+            F.col("minute").alias("plan_minute"), F.month("date").alias("month"), F.year("date").alias("year"),
+            F.lit(NOT_AIRED).alias("comment"))
 
     @cached_property
     def make_goods(self) -> DataFrame:
-        unpaired = self.matches.where((F.col("kind") == AIRING) & F.col("partner").isNull()).select(
-            "client", F.col("id").alias("row_id"))
-        airs = self.group_airings.join(unpaired, ["client", "row_id"]).select(
-            "client", "channel_key", "date", "row_id", "air_minute")
+        airs = self.matches.where((F.col("kind") == AIRING) & F.col("partner").isNull()).select(
+            "client", "channel_key", "date", F.col("id").alias("row_id"), F.col("minute").alias("air_minute"))
         return settle_make_goods(airs, self.unaired, self.cfg)
 
     # ---- report --------------------------------------------------------
@@ -255,19 +253,21 @@ class Reconciliation:
             "channel", "air_minute", F.lit(None).cast("int").alias("plan_minute"),
             F.lit(None).cast("string").alias("plan_code"), F.lit(None).cast("string").alias("comment"),
             month.alias("month"), year.alias("year"), F.lit(2).alias("_part"))
-        flags = self.shift_flags.select("client", "row_id", "slot_id", "plan_code", "plan_minute",
-                                        F.col("comment").alias("_shift"))
-        labels = self.make_goods.select("client", "row_id", F.col("comment").alias("_mg"))
-        labelled = (
-            self.group_airings.join(flags, ["client", "row_id"], "left")
-            .join(labels, ["client", "row_id"], "left")
-        )
         display = self.channel_display.withColumnRenamed("channel", "_display")
-        aired = labelled.join(display, ["client", "channel_key"], "left").select(
-            "client", "row_id", "slot_id", "date", "channel_key",
-            F.coalesce("_display", "channel").alias("channel"), "air_minute", "plan_minute", "plan_code",
-            F.when(F.col("slot_id").isNotNull(), F.col("_shift")).otherwise(F.col("_mg")).alias("comment"),
-            month.alias("month"), year.alias("year"), F.lit(0).alias("_part"))
+        labels = self.make_goods.select("client", "row_id", F.col("comment").alias("_mg"))
+        aired = self.matches.where(F.col("kind") == AIRING).select(
+            "client", "channel_key", "date", F.col("id").alias("row_id"), F.col("partner").alias("slot_id"),
+            F.col("minute").alias("air_minute"), F.col("partner_minute").alias("plan_minute"),
+            F.col("partner_label").alias("plan_code"))
+        if b:
+            months = self.group_airings.select("client", "row_id", "n_mois", "annee")
+            aired = aired.join(months, ["client", "row_id"])
+        aired = (aired.join(labels, ["client", "row_id"], "left")
+                 .join(display, ["client", "channel_key"], "left")
+                 .select("client", "row_id", "slot_id", "date", "channel_key", F.col("_display").alias("channel"),
+                         "air_minute", "plan_minute", "plan_code",
+                         F.when(F.col("slot_id").isNotNull(), self._shift()).otherwise(F.col("_mg")).alias("comment"),
+                         month.alias("month"), year.alias("year"), F.lit(0).alias("_part")))
         missed = self.unaired.join(display, ["client", "channel_key"], "left").select(
             "client", F.lit(None).cast("bigint").alias("row_id"), "slot_id", "date", "channel_key",
             F.col("_display").alias("channel"), F.lit(None).cast("int").alias("air_minute"), "plan_minute",
