@@ -347,6 +347,7 @@ class SpendReview:
         top = vals.where(F.col("v") > 0).groupBy("sector", "series").agg(
             (F.max("v").cast("double") / 1e6).alias("m"))
         p = F.pow(F.lit(10.0), F.floor(F.log10("m")))
-        ceiling = F.element_at(F.filter(steps, lambda s: p * s >= F.col("m") * self.cfg.ceiling_headroom), 1)
+        step = F.element_at(F.filter(steps, lambda s: p * s >= F.col("m") * self.cfg.ceiling_headroom), 1)
+        ceiling = p * step
         return series.join(top, ["sector", "series"], "left").select(
             "sector", "series", F.when(F.col("m").isNull(), F.lit(1.0)).otherwise(ceiling).alias("ceiling"))
