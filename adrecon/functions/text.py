@@ -54,6 +54,16 @@ def _fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     return "".join(src) + "".join(drops), "".join(dst), tuple(multi)
 
 
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+@lru_cache(maxsize=1)
+def _map_literal(multi: tuple) -> str:
+    """The multi-character decompositions as one SQL map literal (parsed once per use)."""
+    return "map(" + ", ".join(f"{_sql_text(k)}, {_sql_text(v)}" for k, v in multi) + ")"
+
+
 def trim_ws(col: Column) -> Column:
     """Remove leading and trailing white space of any kind (tabs, no-break spaces...)."""
     return F.regexp_replace(col, rf"^{WS_CLASS}+|{WS_CLASS}+$", "")
@@ -67,7 +77,7 @@ def fold(col: Column) -> Column:
     src, dst, multi = _fold_tables()
     # Rare values holding a multi-character decomposition are expanded char by
     # char through a constant map; the map is folded into one literal.
-    table = F.create_map(*[F.lit(x) for pair in multi for x in pair])
+    table = F.expr(_map_literal(multi))
     rewritten = F.array_join(
         F.transform(F.split(col, ""), lambda c: F.coalesce(F.try_element_at(table, c), c)), "")
     multi_chars = "".join(ch for ch, _ in multi)

@@ -117,7 +117,8 @@ def sheet_labels(spark: SparkSession, folder: str) -> DataFrame:
 def plan_conform(spark: SparkSession, folder: str, layout: str = "A") -> DataFrame:
     """Booked slots conformed from the plan workbook rows, written as a table and read back."""
     r = reconciliation(spark, folder, layout)
-    rejects = conform.plan_rejects(r.plan_cells)
+    rejects = r.checked_plan.where(F.col("reason").isNotNull()).select(
+        "slot_id", "workbook", "sheet_name", "row_no", "date_raw", F.col("raw_code").alias("plan_code"), "reason")
     write_table(rejects, work_dir(spark, "plan-rejects"))
     return r.plan.drop("code_digits")
 

@@ -20,7 +20,7 @@ def spend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review(spark: SparkSession, folder: str) -> SpendReview:
-    return SpendReview(spend(spark, folder))
+    return SpendReview(spend(spark, folder), persist=True)
 
 
 def spend_conform(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +158,7 @@ def market_review(spark: SparkSession, folder: str) -> DataFrame:
     section outline.  Each nested list is bounded by years, media, months or
     the top-k limits, so gathering them per sector stays small.
     """
-    r = SpendReview(spend_conform(spark, folder))
+    r = SpendReview(spend(spark, folder), persist=True)
     replies = read_table(spark, folder, "review_replies")
 
     def nest(df: DataFrame, name: str, order: list[str]) -> DataFrame:

@@ -23,7 +23,7 @@ from adrecon.functions.times import (
     text_air_seconds,
     trim_code,
 )
-from adrecon.operators.keys import with_text_keys
+from adrecon.operators.keys import join_small, with_text_keys
 from adrecon.sources.tables import LAYOUT_A_KEYS, LAYOUT_B_KEYS, bind_key_columns, find_column
 
 
@@ -166,7 +166,7 @@ def sheet_labels(sheet_names: DataFrame, vocabulary: DataFrame) -> DataFrame:
         )
         .withColumn("suffix", F.array_join(F.slice("tokens", F.col("n") - F.col("k") + 1, F.col("k")), " "))
         .withColumn("suffix_key", channel_key(F.col("suffix")))
-        .join(vocabulary.withColumnRenamed("channel_key", "suffix_key"), "suffix_key", "left_semi")
+        .join(F.broadcast(vocabulary.withColumnRenamed("channel_key", "suffix_key")), "suffix_key", "left_semi")
         .groupBy("sheet_name")
         .agg(F.max_by(F.struct("k", "suffix"), F.col("k")).alias("best"))
     )
@@ -219,21 +219,35 @@ def with_code_parts(df: DataFrame, code_col: str, prefix: str = "") -> DataFrame
     return out.withColumn(f"{prefix}parts", parts)
 
 
-def conform_plan(plan_cells: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Booked slots: brand and channel from the sheet label, day, code and broadcast minute."""
-    kept = _with_plan_checks(plan_cells).where(F.col("reason").isNull())
-    labels = sheet_labels(kept, vocabulary)
+def check_plan(plan_cells: DataFrame) -> DataFrame:
+    """Every plan row with its trimmed code, parsed day, code parts and reject reason.
+
+    Parsing is the costly part of the plan, so callers that need both the
+    kept and the rejected rows should write this once and filter it.
+    """
+    checked = _with_plan_checks(plan_cells)
     rows = with_code_parts(
-        kept.select(F.col("slot_id").cast("bigint").alias("slot_id"), "workbook", "sheet_name",
-                    F.col("_date").alias("date"), F.col("_code").alias("plan_code")),
+        checked.select(F.col("slot_id").cast("bigint").alias("slot_id"), "workbook", "sheet_name", "row_no",
+                       "date_raw", F.col("plan_code").alias("raw_code"), F.col("_date").alias("date"),
+                       F.col("_code").alias("plan_code"), "reason"),
         "plan_code")
-    return (
-        rows.select("slot_id", "workbook", "sheet_name", "date", "plan_code", "code_digits",
-                    F.col("parts.overnight").alias("overnight"), F.col("parts.plan_minute").alias("plan_minute"))
-        .join(labels, "sheet_name", "left")
-        .select("slot_id", "workbook", "sheet_name", "brand", "brand_key", "channel", "channel_key",
-                "date", "plan_code", "overnight", "plan_minute", "code_digits")
-    )
+    return rows.select("slot_id", "workbook", "sheet_name", "row_no", "date_raw", "raw_code", "date", "plan_code",
+                       "code_digits", F.col("parts.overnight").alias("overnight"),
+                       F.col("parts.plan_minute").alias("plan_minute"), "reason")
+
+
+def label_plan(checked: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Kept plan rows of ``check_plan`` with brand and channel read from their sheet label."""
+    kept = checked.where(F.col("reason").isNull())
+    labels = sheet_labels(kept, vocabulary)
+    return join_small(kept, labels, "sheet_name", "left").select(
+        "slot_id", "workbook", "sheet_name", "brand", "brand_key", "channel", "channel_key",
+        "date", "plan_code", "overnight", "plan_minute", "code_digits")
+
+
+def conform_plan(plan_cells: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Booked slots: brand and channel from the sheet label, day, code and broadcast minute."""
+    return label_plan(check_plan(plan_cells), vocabulary)
 
 
 def _substrings(col_name: str) -> Column:

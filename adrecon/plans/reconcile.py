@@ -110,15 +110,20 @@ class Reconciliation:
     def vocabulary(self) -> DataFrame:
         return conform.channel_vocabulary(self.airings, self.cfg.base_channel_vocabulary)
 
+    @cached_property
+    def checked_plan(self) -> DataFrame:
+        """Every plan row parsed and checked once; kept and rejected rows are filtered from it."""
+        return self._keep(conform.check_plan(self.plan_cells), "plan-checked")
+
     @cached_property
     def plan(self) -> DataFrame:
-        return self._keep(conform.conform_plan(self.plan_cells, self.vocabulary), "plan")
+        return self._keep(conform.label_plan(self.checked_plan, self.vocabulary), "plan")
 
     @cached_property
     def resolution(self) -> DataFrame:
         clients = self.client_airings.select("client", F.col("brand_key").alias("client_key"))
         plan_keys = self.plan.select(F.col("brand_key").alias("plan_key"))
-        return conform.brand_resolution(clients, plan_keys)
+        return self._keep(conform.brand_resolution(clients, plan_keys), "resolution")
 
     # ---- groups --------------------------------------------------------
     @cached_property

@@ -93,12 +93,30 @@ def _growth(new: Column, old: Column) -> Column:
     return F.when(old != 0, (new - old).cast("double") / F.abs(old).cast("double") * 100)
 
 
+BASE_KEYS = ["sector", "year", "month", "media", "support", "brand"]
+
+
 class SpendReview:
-    """Review tables of every sector of a conformed spend DataFrame."""
+    """Review tables of every sector of a conformed spend DataFrame.
 
-    def __init__(self, spend: DataFrame, cfg: ReviewConfig = REVIEW):
+    Every table derives from one base aggregate: spend summed per sector,
+    year, month, medium, support and brand, with the largest single row
+    (``max_spend``, for "any row above 0" rules).  It is far smaller than the
+    rows, and with ``persist`` it is written once so the many review tables
+    read it instead of re-parsing every spend row.
+    """
+
+    def __init__(self, spend: DataFrame, cfg: ReviewConfig = REVIEW, persist: bool = False):
         self.cfg = cfg
-        self.rows = spend.where(F.col("sector").isNotNull() & (F.col("sector") != ""))
+        rows = spend.where(F.col("sector").isNotNull() & (F.col("sector") != ""))
+        base = rows.groupBy(*BASE_KEYS).agg(
+            F.sum("spend").cast(SPEND).alias("spend"), F.max("spend").alias("max_spend"),
+            F.count(F.lit(1)).alias("n_rows"))
+        if persist:
+            from adrecon.session import materialize
+
+            base = materialize(spend.sparkSession, base, "spend-base")
+        self.rows = base
 
     @property
     def known(self) -> list[str]:
@@ -172,7 +190,7 @@ class SpendReview:
 
     @cached_property
     def medias_present(self) -> DataFrame:
-        positive = F.collect_set(F.when((F.col("spend") > 0) & F.col("media").isin(*self.known), F.col("media")))
+        positive = F.collect_set(F.when((F.col("max_spend") > 0) & F.col("media").isin(*self.known), F.col("media")))
         got = self.rows.groupBy("sector").agg(positive.alias("_got"))
         ordered = F.filter(F.array(*[F.lit(m) for m in self.known]), lambda m: F.array_contains("_got", m))
         return got.select("sector", ordered.alias("medias"))

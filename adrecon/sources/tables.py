@@ -16,8 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``, spread over the cluster's cores."""
+    return spread(spark.read.parquet(os.path.join(folder, f"{name}.parquet")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by a single task,
+    and every row-wise parse after it then runs on one core.  Large inputs
+    already scan into many splits and pass through unchanged, so this costs a
+    shuffle only where the data is small.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_spend_csv(spark: SparkSession, path: str) -> DataFrame:
