@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adrecon.session import materialize
+
 # Most rows a lookup table may have to be broadcast (a few tens of MB of keys).
 BROADCAST_ROWS = 500_000
 
@@ -42,3 +44,25 @@ def with_text_keys(df: DataFrame, text_col: str, keys: dict[str, Callable[[Colum
     table = texts.select(tmp, *[fn(F.col(tmp)).alias(name) for name, fn in keys.items()])
     joined = join_small(df, table, df[text_col] == table[tmp], "left")
     return joined.drop(tmp)
+
+
+def with_name_keys(df: DataFrame, channel_col: str, client_col: str,
+                   channel_fn: Callable[[Column], Column], brand_fn: Callable[[Column], Column],
+                   persist: bool = True) -> DataFrame:
+    """Add ``channel_key`` and ``brand_key`` from one table of keys per distinct spelling.
+
+    Channel and client spellings are gathered into one small table and both
+    keys are computed on it.  With ``persist`` that table is written once; the
+    planner then knows its real size and broadcasts it when it is under the
+    broadcast threshold (a shuffle join otherwise), with no extra counting pass.
+    """
+    texts = (df.select(F.col(channel_col).alias("_t")).unionByName(df.select(F.col(client_col).alias("_t")))
+             .where(F.col("_t").isNotNull()).distinct())
+    table = texts.select("_t", channel_fn(F.col("_t")).alias("_ck"), brand_fn(F.col("_t")).alias("_bk"))
+    if persist:
+        table = materialize(df.sparkSession, table, "name-keys")
+    ch = table.select(F.col("_t").alias("_ct"), F.col("_ck").alias("channel_key"))
+    br = table.select(F.col("_t").alias("_bt"), F.col("_bk").alias("brand_key"))
+    out = df.join(ch, df[channel_col] == ch["_ct"], "left")
+    out = out.join(br, out[client_col] == br["_bt"], "left")
+    return out.drop("_ct", "_bt")

@@ -23,7 +23,8 @@ from adrecon.functions.times import (
     text_air_seconds,
     trim_code,
 )
-from adrecon.operators.keys import join_small, with_text_keys
+from adrecon.operators.keys import with_name_keys
+from adrecon.session import materialize
 from adrecon.sources.tables import LAYOUT_A_KEYS, LAYOUT_B_KEYS, bind_key_columns, find_column
 
 
@@ -64,7 +65,7 @@ def _in_window(date: Column, window) -> Column:
     return date.between(F.lit(window[0]), F.lit(window[1]))
 
 
-def conform_airings_a(raw: DataFrame, window) -> DataFrame:
+def conform_airings_a(raw: DataFrame, window, persist: bool = True) -> DataFrame:
     """Layout A log inside its window, with trimmed names, keys and air time.
 
     Raises ValueError when the date, channel, time or brand column is missing.
@@ -96,8 +97,7 @@ def conform_airings_a(raw: DataFrame, window) -> DataFrame:
         )
         .withColumn("air_minute", broadcast_minute(F.col("air_seconds")))
     )
-    out = with_text_keys(out, "channel", {"channel_key": channel_key})
-    out = with_text_keys(out, "client", {"brand_key": brand_key})
+    out = with_name_keys(out, "channel", "client", channel_key, brand_key, persist)
     return out.select("row_id", "date", "channel", "channel_key", "client", "brand_key", "air_seconds",
                       "air_minute", "message", "produit", "raison_sociale", "format_sec", "avant", "apres",
                       "rang_e", "encomb_e")
@@ -111,7 +111,8 @@ LAYOUT_B_PAYLOAD = [
 ]
 
 
-def conform_airings_b(raw: DataFrame, window, channels=RECON.layout_b_channels) -> DataFrame:
+def conform_airings_b(raw: DataFrame, window, channels=RECON.layout_b_channels,
+                      persist: bool = True) -> DataFrame:
     """Layout B log inside its window and channel allow-list, with keys, air time and screen code.
 
     Raises ValueError when the date, channel, start time or brand column is missing.
@@ -132,8 +133,8 @@ def conform_airings_b(raw: DataFrame, window, channels=RECON.layout_b_channels)
         .withColumn("air_minute", broadcast_minute(F.col("air_seconds")))
         .withColumn("screen_digits", code_digits(F.col("code_ecran")))
     )
-    out = with_text_keys(out, "channel", {"channel_key": channel_key}).where(F.col("channel_key").isin(*channels))
-    out = with_text_keys(out, "client", {"brand_key": brand_key})
+    out = with_name_keys(out, "channel", "client", channel_key, brand_key, persist).where(
+        F.col("channel_key").isin(*channels))
     return out.select("row_id", "date", "channel", "channel_key", "client", "brand_key", "air_seconds",
                       "air_minute", "screen_digits", *[n for n, _ in LAYOUT_B_PAYLOAD])
 
@@ -236,18 +237,24 @@ def check_plan(plan_cells: DataFrame) -> DataFrame:
                        F.col("parts.plan_minute").alias("plan_minute"), "reason")
 
 
-def label_plan(checked: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Kept plan rows of ``check_plan`` with brand and channel read from their sheet label."""
+def label_plan(checked: DataFrame, vocabulary: DataFrame, persist: bool = True) -> DataFrame:
+    """Kept plan rows of ``check_plan`` with brand and channel read from their sheet label.
+
+    With ``persist`` the (small) label table is written first, so the planner
+    sees its real size and broadcasts it when it fits.
+    """
     kept = checked.where(F.col("reason").isNull())
     labels = sheet_labels(kept, vocabulary)
-    return join_small(kept, labels, "sheet_name", "left").select(
+    if persist:
+        labels = materialize(kept.sparkSession, labels, "sheet-labels")
+    return kept.join(labels, "sheet_name", "left").select(
         "slot_id", "workbook", "sheet_name", "brand", "brand_key", "channel", "channel_key",
         "date", "plan_code", "overnight", "plan_minute", "code_digits")
 
 
-def conform_plan(plan_cells: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def conform_plan(plan_cells: DataFrame, vocabulary: DataFrame, persist: bool = True) -> DataFrame:
     """Booked slots: brand and channel from the sheet label, day, code and broadcast minute."""
-    return label_plan(check_plan(plan_cells), vocabulary)
+    return label_plan(check_plan(plan_cells), vocabulary, persist)
 
 
 def _substrings(col_name: str) -> Column:

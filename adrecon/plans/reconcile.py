@@ -93,9 +93,9 @@ class Reconciliation:
     @cached_property
     def airings(self) -> DataFrame:
         if self.layout.name == "A":
-            df = conform.conform_airings_a(self.log_raw, self.window)
+            df = conform.conform_airings_a(self.log_raw, self.window, self.persist)
         else:
-            df = conform.conform_airings_b(self.log_raw, self.window, self.cfg.layout_b_channels)
+            df = conform.conform_airings_b(self.log_raw, self.window, self.cfg.layout_b_channels, self.persist)
         return self._keep(df, "airings")
 
     @cached_property
@@ -117,7 +117,7 @@ class Reconciliation:
 
     @cached_property
     def plan(self) -> DataFrame:
-        return self._keep(conform.label_plan(self.checked_plan, self.vocabulary), "plan")
+        return conform.label_plan(self.checked_plan, self.vocabulary, self.persist)
 
     @cached_property
     def resolution(self) -> DataFrame:
