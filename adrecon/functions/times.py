@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adrecon.config import RECON
 from adrecon.functions.text import WS_CLASS
@@ -93,3 +94,16 @@ def code_parts(digits: Column, cutoff_hour: int = RECON.day_cutoff_hour) -> Colu
         overnight.alias("overnight"),
         plan_minute.cast("int").alias("plan_minute"),
     )
+
+
+def air_seconds_of(col: Column, dtype: T.DataType) -> Column:
+    """Seconds since midnight of an air-time column, whatever way the export typed it.
+
+    Times and timestamps give their time of day (seconds kept); numbers are a
+    fraction of a day; text is searched for its earliest ``H:MM`` time.
+    """
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return (F.hour(col) * 3600 + F.minute(col) * 60 + F.second(col)).cast("int")
+    if isinstance(dtype, T.NumericType):
+        return fraction_air_seconds(col.cast("double"))
+    return text_air_seconds(col.cast("string"))

@@ -15,14 +15,7 @@ from pyspark.sql import functions as F
 from adrecon.config import RECON
 from adrecon.functions.dates import day_first_date
 from adrecon.functions.text import WS_CLASS, brand_key, channel_key, trim_ws
-from adrecon.functions.times import (
-    code_digits,
-    code_parts,
-    broadcast_minute,
-    fraction_air_seconds,
-    text_air_seconds,
-    trim_code,
-)
+from adrecon.functions.times import air_seconds_of, broadcast_minute, code_digits, code_parts, trim_code
 from adrecon.operators.keys import with_name_keys
 from adrecon.session import materialize
 from adrecon.sources.tables import LAYOUT_A_KEYS, LAYOUT_B_KEYS, bind_key_columns, find_column
@@ -74,7 +67,7 @@ def conform_airings_a(raw: DataFrame, window, persist: bool = True) -> DataFrame
     date = F.col(keys["date"]).cast("date")
     channel = trim_ws(F.col(keys["channel"]).cast("string"))
     client = trim_ws(F.col(keys["brand"]).cast("string"))
-    seconds = text_air_seconds(F.col(keys["time"]).cast("string"))
+    seconds = air_seconds_of(F.col(keys["time"]), raw.schema[keys["time"]].dataType)
     payload = [
         _optional(raw, "message", ["message", "storyboard"], "string"),
         _optional(raw, "produit", ["produit"], "string"),
@@ -127,7 +120,7 @@ def conform_airings_b(raw: DataFrame, window, channels=RECON.layout_b_channels,
             date.alias("date"),
             trim_ws(F.col(keys["channel"]).cast("string")).alias("channel"),
             trim_ws(F.col(keys["brand"]).cast("string")).alias("client"),
-            fraction_air_seconds(F.col(keys["time"]).cast("double")).alias("air_seconds"),
+            air_seconds_of(F.col(keys["time"]), raw.schema[keys["time"]].dataType).alias("air_seconds"),
             *payload,
         )
         .withColumn("air_minute", broadcast_minute(F.col("air_seconds")))
