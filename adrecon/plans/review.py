@@ -46,8 +46,8 @@ def conform_spend(raw: DataFrame) -> DataFrame:
     return raw.select(
         trim_ws(col("secteur", ["secteur"]).cast("string")).alias("sector"),
         trim_ws(col("sous_secteur", ["soussecteur", "sous secteur"]).cast("string")).alias("sub_sector"),
-        col("anp", ["anp"]).cast("int").alias("year"),
-        col("moisp", ["moisp"]).cast("int").alias("month"),
+        col("anp", ["anp"]).try_cast("int").alias("year"),
+        col("moisp", ["moisp"]).try_cast("int").alias("month"),
         col("media", ["media"]).cast("string").alias("media"),
         col("supportp", ["supportp", "support"]).cast("string").alias("support"),
         col("marque", ["marque"]).cast("string").alias("brand"),

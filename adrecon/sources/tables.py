@@ -40,13 +40,7 @@ def read_spend_csv(spark: SparkSession, path: str) -> DataFrame:
     Every column is read as text; the spend conform step parses amounts and the
     year and month numbers itself, so a bad cell never fails the read.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    cols = {c.strip(): c for c in df.columns}
-    out = df
-    for name in ("anp", "moisp"):
-        if name in cols:
-            out = out.withColumn(cols[name], out[cols[name]].try_cast("int"))
-    return out
+    return spark.read.option("header", True).option("inferSchema", False).csv(path)
 
 
 def _fold_header(name: str) -> str:
