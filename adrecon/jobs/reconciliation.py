@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adrecon.functions.text import brand_key, brand_normalized, channel_key, fold, section_label
@@ -19,12 +19,9 @@ from adrecon.functions.times import broadcast_minute, fraction_air_seconds, text
 from adrecon.operators.matching import AIRING
 from adrecon.plans import conform
 from adrecon.plans.reconcile import REPORT_COLUMNS, REPORT_COLUMNS_B, Reconciliation
-from adrecon.session import materialize, work_dir, write_table
+from adrecon.session import work_dir, write_table
 from adrecon.sources.tables import read_table
 
-METHODS = {"exact", "aligned", "nearest"}
-
-
 def reconciliation(spark: SparkSession, folder: str, layout: str = "A",
                    cutoff: dt.date | None = None, **kw) -> Reconciliation:
     log = read_table(spark, folder, "airing_log_a" if layout == "A" else "airing_log_b")
@@ -142,8 +139,6 @@ def passthrough_clients(spark: SparkSession, folder: str) -> DataFrame:
 
 def day_sequence(spark: SparkSession, folder: str) -> DataFrame:
     """Airings of each client, channel and day numbered by broadcast minute, untimed last."""
-    from pyspark.sql import Window
-
     a = reconciliation(spark, folder, "A").airings.where(
         F.col("client").isNotNull() & F.col("channel").isNotNull())
     keys = ["client", "channel_key", "date"]
@@ -166,8 +161,6 @@ def day_spine_full_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Sections of the layout A report: one per client and channel."""
-    from pyspark.sql import Window
-
     d = reconciliation(spark, folder, "A").channel_display
     label = section_label(F.concat_ws(" - ", "client", "channel"))
     return d.select("client", "channel_key", "channel", label.alias("section_label"),

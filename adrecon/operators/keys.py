@@ -1,11 +1,11 @@
-"""Keys derived from text, computed once per distinct spelling, and size-checked broadcasts.
+"""Keys derived from text, computed once per distinct spelling.
 
 Brand and channel spellings repeat across millions of rows while there are
 only thousands of distinct ones, and their keys take a chain of Unicode and
-regular-expression steps.  So the keys are computed on the distinct texts and
-joined back.  The key table is broadcast only after counting it: under
-``BROADCAST_ROWS`` rows it ships to every task and the wide log rows never
-move; above it the join is a plain shuffle join.
+regular-expression steps.  So the keys are computed on the distinct texts,
+written as a small table, and joined back.  Because the table is written, the
+planner knows its real size: under the broadcast threshold it ships to every
+task and the wide log rows never move; above it the join is a shuffle join.
 """
 
 from __future__ import annotations
@@ -17,35 +17,6 @@ from pyspark.sql import functions as F
 
 from adrecon.session import materialize
 
-# Most rows a lookup table may have to be broadcast (a few tens of MB of keys).
-BROADCAST_ROWS = 500_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only if it has at most ``limit`` rows.
-
-    The count is one extra pass over the small side's inputs; it decides the
-    strategy before the large side is touched, so the large side is never
-    shuffled when the small one fits.
-    """
-    if small.count() <= limit:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
-
-def with_text_keys(df: DataFrame, text_col: str, keys: dict[str, Callable[[Column], Column]]) -> DataFrame:
-    """Add one column per entry of ``keys``: its function applied to ``text_col``.
-
-    Null text gives null keys.
-    """
-    tmp = f"_{text_col}_text"
-    texts = df.select(F.col(text_col).alias(tmp)).where(F.col(tmp).isNotNull()).distinct()
-    table = texts.select(tmp, *[fn(F.col(tmp)).alias(name) for name, fn in keys.items()])
-    joined = join_small(df, table, df[text_col] == table[tmp], "left")
-    return joined.drop(tmp)
-
-
 def with_name_keys(df: DataFrame, channel_col: str, client_col: str,
                    channel_fn: Callable[[Column], Column], brand_fn: Callable[[Column], Column],
                    persist: bool = True) -> DataFrame:
