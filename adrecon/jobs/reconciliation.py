@@ -230,7 +230,20 @@ def unaired_slots(spark: SparkSession, folder: str, layout: str = "A") -> DataFr
 
 def make_good_backlog(spark: SparkSession, folder: str, layout: str = "A") -> DataFrame:
     """Unpaired airings settled against the carried backlog of missed slots."""
-    return reconciliation(spark, folder, layout).make_goods
+    return reconciliation(spark, folder, layout).make_goods.select(
+        "client", "channel_key", "date", "row_id", "comment", "consumed_minute")
+
+
+def make_good_lag(spark: SparkSession, folder: str, layout: str = "B") -> DataFrame:
+    """Each make-good spot with the missed slot it settled and how many days later it aired.
+
+    A long lag means a client waited weeks for compensation; the per-row
+    table lets a desk rank channels by how fast they make good.
+    """
+    mg = reconciliation(spark, folder, layout).make_goods.where(F.col("consumed_slot_id").isNotNull())
+    return mg.select("client", "channel_key", "date", "row_id", "comment",
+                     F.col("consumed_slot_id").alias("slot_id"), F.col("consumed_date").alias("missed_date"),
+                     F.datediff("date", "consumed_date").alias("lag_days"))
 
 
 # ---- reports -------------------------------------------------------------

@@ -31,7 +31,8 @@ MAKE_GOOD = "Compensation"
 MAKE_GOOD_FAR = "Compensation (loin)"
 EXTRA = "Passage supplémentaire"
 
-BACKLOG_SCHEMA = "client string, channel_key string, date date, row_id bigint, comment string, consumed_minute int"
+BACKLOG_SCHEMA = ("client string, channel_key string, date date, row_id bigint, comment string, "
+                  "consumed_minute int, consumed_slot_id bigint, consumed_date date")
 
 
 class Backlog:
@@ -45,12 +46,13 @@ class Backlog:
     def __bool__(self) -> bool:
         return bool(self._minutes)
 
-    def add(self, minute: int) -> None:
+    def add(self, minute: int, payload=None) -> None:
+        """Enter a missed slot's minute; ``payload`` (such as the slot and its day) rides along."""
         q = self._entries.get(minute)
         if q is None:
             q = self._entries[minute] = deque()
             bisect.insort(self._minutes, minute)
-        q.append(self._seq)
+        q.append((self._seq, payload))
         self._seq += 1
 
     def nearest(self, minute: int) -> tuple[int, int]:
@@ -60,31 +62,37 @@ class Backlog:
         for p in (pos - 1, pos):
             if 0 <= p < len(self._minutes):
                 m = self._minutes[p]
-                cand = (abs(m - minute), self._entries[m][0], m)
+                cand = (abs(m - minute), self._entries[m][0][0], m)
                 if best is None or cand < best:
                     best = cand
         return best[2], best[0]
 
-    def remove(self, minute: int) -> None:
+    def remove(self, minute: int):
+        """Take out the earliest entry at ``minute``; returns its payload."""
         q = self._entries[minute]
-        q.popleft()
+        _, payload = q.popleft()
         if not q:
             del self._entries[minute]
             self._minutes.pop(bisect.bisect_left(self._minutes, minute))
+        return payload
 
 
-def settle(backlog: Backlog, air_minute, cfg: ReconConfig = RECON) -> tuple[str, int | None]:
-    """Label one unpaired airing against the backlog; returns (comment, consumed minute)."""
+def settle_entry(backlog: Backlog, air_minute, cfg: ReconConfig = RECON) -> tuple[str, int | None, object]:
+    """Label one unpaired airing; returns (comment, consumed minute, consumed entry's payload)."""
     if not backlog or air_minute is None:
-        return EXTRA, None
+        return EXTRA, None, None
     m, gap = backlog.nearest(air_minute)
     if gap <= cfg.make_good_near_minutes:
-        backlog.remove(m)
-        return MAKE_GOOD, m
+        return MAKE_GOOD, m, backlog.remove(m)
     if cfg.make_good_far_from <= air_minute < cfg.make_good_far_to:
-        backlog.remove(m)
-        return MAKE_GOOD_FAR, m
-    return EXTRA, None
+        return MAKE_GOOD_FAR, m, backlog.remove(m)
+    return EXTRA, None, None
+
+
+def settle(backlog: Backlog, air_minute, cfg: ReconConfig = RECON) -> tuple[str, int | None]:
+    """Label one unpaired airing against the backlog; returns (comment, consumed minute)."""
+    comment, minute, _ = settle_entry(backlog, air_minute, cfg)
+    return comment, minute
 
 
 def _minute(v):
@@ -108,15 +116,17 @@ def _settle_partition(batches: Iterator[pd.DataFrame], cfg: ReconConfig) -> Iter
                 key, backlog = k, Backlog()
             minute = _minute(minutes[t])
             if phases[t] == 0:
-                comment, consumed = settle(backlog, minute, cfg)
-                out.append((clients[t], channels[t], dates[t], ids[t], comment, consumed))
+                comment, consumed, entry = settle_entry(backlog, minute, cfg)
+                slot, day = entry if entry else (None, None)
+                out.append((clients[t], channels[t], dates[t], ids[t], comment, consumed, slot, day))
             elif minute is not None:
-                backlog.add(minute)
+                backlog.add(minute, (ids[t], dates[t]))
         if out:
-            c, ch, d, rid, com, cons = (list(v) for v in zip(*out))
+            c, ch, d, rid, com, cons, slot, day = (list(v) for v in zip(*out))
             yield pd.DataFrame({"client": c, "channel_key": ch, "date": d,
                                 "row_id": pd.array(rid, dtype="Int64"), "comment": com,
-                                "consumed_minute": pd.array(cons, dtype="Int64")})
+                                "consumed_minute": pd.array(cons, dtype="Int64"),
+                                "consumed_slot_id": pd.array(slot, dtype="Int64"), "consumed_date": day})
 
 
 def settle_make_goods(unpaired_airings: DataFrame, missed_slots: DataFrame,
@@ -125,7 +135,8 @@ def settle_make_goods(unpaired_airings: DataFrame, missed_slots: DataFrame,
 
     ``unpaired_airings``: client, channel_key, date, row_id, air_minute.
     ``missed_slots``: client, channel_key, date, slot_id, plan_minute.
-    Returns one row per unpaired airing: comment and the consumed minute.
+    Returns one row per unpaired airing: comment, and for a make-good the
+    consumed minute, slot and day.
     """
     airs = unpaired_airings.select("client", "channel_key", "date", F.lit(0).alias("phase"),
                                    F.col("row_id").alias("id"), F.col("air_minute").alias("minute"))

@@ -148,3 +148,14 @@ def test_spark_matching_and_backlog(spark):
                                    "client string, channel_key string, date date, slot_id bigint, plan_minute int")
     got = {r["row_id"]: (r["comment"], r["consumed_minute"]) for r in settle_make_goods(airs, missed).collect()}
     assert got == {31: (EXTRA, None), 32: (MAKE_GOOD_FAR, 1200), 33: (MAKE_GOOD, 1260), 34: (EXTRA, None)}
+
+
+def test_backlog_carries_the_settled_slot():
+    from adrecon.operators.backlog import settle_entry
+
+    backlog = Backlog()
+    backlog.add(1200, (41, "d1"))
+    backlog.add(1200, (42, "d2"))
+    assert settle_entry(backlog, 1230) == (MAKE_GOOD, 1200, (41, "d1"))
+    assert settle_entry(backlog, 1230) == (MAKE_GOOD, 1200, (42, "d2"))
+    assert settle_entry(backlog, 1230) == (EXTRA, None, None)

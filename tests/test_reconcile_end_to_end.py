@@ -68,3 +68,16 @@ def test_missing_key_column_fails_clearly(spark, tiny):
     plan = read_table(spark, tiny, "plan_cells")
     with pytest.raises(ValueError, match="time"):
         Reconciliation(spark, log, plan, "A").airings
+
+
+def test_make_good_lag_points_at_earlier_missed_slots(spark, tiny):
+    lag = R.make_good_lag(spark, tiny, "B")
+    report = R.reconciliation(spark, tiny, "B").report
+    made_good = report.where(F.col("comment").isin("Compensation", "Compensation (loin)"))
+    assert lag.count() == made_good.count()
+    missed = report.where(F.col("comment") == "Non diffusé").select(
+        "client", "channel_key", "slot_id", F.col("date").alias("missed_date"))
+    joined = lag.join(missed, ["client", "channel_key", "slot_id", "missed_date"])
+    assert joined.count() == lag.count()
+    assert lag.where(F.col("lag_days") < 1).count() == 0
+    assert lag.select("client", "slot_id").distinct().count() == lag.count()
