@@ -24,8 +24,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every character Python treats as white space (str.isspace), as a Java
-# regular-expression class.
+# regular-expression class, and the same characters as a plain string.
 WS_CLASS = r"[\t\n\x0B\f\r\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+WS_CHARS = "".join(chr(c) for c in range(0x10000) if chr(c).isspace())
 
 
 def _decompose(ch: str) -> str:
@@ -66,7 +67,7 @@ def _map_literal(multi: tuple) -> str:
 
 def trim_ws(col: Column) -> Column:
     """Remove leading and trailing white space of any kind (tabs, no-break spaces...)."""
-    return F.regexp_replace(col, rf"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    return F.btrim(col, F.lit(WS_CHARS))
 
 
 def fold(col: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adrecon.config import RECON
-from adrecon.functions.text import WS_CLASS
+from adrecon.functions.text import WS_CLASS, trim_ws
 
 _TIME_IN_TEXT = rf"(\d{{1,2}}){WS_CLASS}*[:hH]{WS_CLASS}*(\d{{2}})"
 
@@ -70,7 +70,7 @@ def code_digits(code: Column) -> Column:
 
 
 def trim_code(code: Column) -> Column:
-    return F.regexp_replace(code, rf"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    return trim_ws(code)
 
 
 def code_parts(digits: Column, cutoff_hour: int = RECON.day_cutoff_hour) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrecon.functions.format import growth_text, millions_text, round_half_even, whole_text, year_text
-from adrecon.functions.text import WS_CLASS
+from adrecon.functions.text import WS_CLASS, trim_ws
 from adrecon.plans.review import SpendReview
 
 HEAD_SECTIONS = ["slide2_global", "slide2_headline", "slide3_annonceurs"]
@@ -136,7 +136,7 @@ def _clean_reply(text: Column) -> Column:
     """Reply text without markdown code fences, trimmed."""
     s = F.regexp_replace(text, rf"(?md)^```json{WS_CLASS}*", "")
     s = F.regexp_replace(s, r"(?md)```$", "")
-    return F.regexp_replace(s, rf"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    return trim_ws(s)
 
 
 def merge_replies(review: SpendReview, replies: DataFrame) -> DataFrame:

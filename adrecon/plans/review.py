@@ -112,11 +112,16 @@ class SpendReview:
         base = rows.groupBy(*BASE_KEYS).agg(
             F.sum("spend").cast(SPEND).alias("spend"), F.max("spend").alias("max_spend"),
             F.count(F.lit(1)).alias("n_rows"))
-        if persist:
-            from adrecon.session import materialize
+        self.persist = persist
+        self.rows = self._keep(base, "spend-base")
 
-            base = materialize(spend.sparkSession, base, "spend-base")
-        self.rows = base
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a table every review table reads, so later joins see its real (small) size."""
+        if not self.persist:
+            return df
+        from adrecon.session import materialize
+
+        return materialize(df.sparkSession, df, name)
 
     @property
     def known(self) -> list[str]:
@@ -135,18 +140,18 @@ class SpendReview:
     @cached_property
     def review_years(self) -> DataFrame:
         ys = self.years.groupBy("sector").agg(F.sort_array(F.collect_list("year"), asc=False).alias("ys"))
-        return ys.select(
+        return self._keep(ys.select(
             "sector",
             F.col("ys")[0].alias("year_last"),
             F.try_element_at("ys", F.lit(2)).alias("year_prev"),
             F.try_element_at("ys", F.lit(3)).alias("year_prev2"),
             F.size("ys").alias("n_years"),
-        )
+        ), "review-years")
 
     @cached_property
     def total_by_year(self) -> DataFrame:
-        return (self.rows.where(F.col("year").isNotNull()).groupBy("sector", "year")
-                .agg(_sum().alias("total")))
+        return self._keep(self.rows.where(F.col("year").isNotNull()).groupBy("sector", "year")
+                          .agg(_sum().alias("total")), "total-by-year")
 
     @cached_property
     def latest_rows(self) -> DataFrame:
@@ -185,8 +190,8 @@ class SpendReview:
         known = self.media_cells.where(F.col("media").isin(*self.known))
         spine = self.years.select("sector", "year", F.explode(F.array(*[F.lit(m) for m in self.known]))
                                   .alias("media"))
-        return spine.join(known, ["sector", "year", "media"], "left").select(
-            "sector", "media", "year", F.coalesce("spend", _zero()).alias("spend"))
+        return self._keep(spine.join(known, ["sector", "year", "media"], "left").select(
+            "sector", "media", "year", F.coalesce("spend", _zero()).alias("spend")), "media-year-totals")
 
     @cached_property
     def medias_present(self) -> DataFrame:
