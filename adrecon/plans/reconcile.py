@@ -291,7 +291,7 @@ class Reconciliation:
         blk_a = F.when(in_group, F.lit(0)).when(planned, F.lit(1)).otherwise(F.lit(2))
         blk_b = F.when(in_group, F.col("channel_key"))
         blk_c = (F.when(in_group, F.datediff("date", F.lit("1970-01-01")).cast("bigint"))
-                 .when(~planned, F.floor(F.col("row_id") / 4096).cast("bigint")))
+                 .when(~planned, F.shiftright(F.col("row_id"), 12)))
         sort_minute = F.coalesce("air_minute", "plan_minute")
         keyed = rows.select(
             *[c for c in rows.columns if c not in ("_planned",)],
