@@ -81,3 +81,12 @@ def test_make_good_lag_points_at_earlier_missed_slots(spark, tiny):
     assert joined.count() == lag.count()
     assert lag.where(F.col("lag_days") < 1).count() == 0
     assert lag.select("client", "slot_id").distinct().count() == lag.count()
+
+
+@pytest.mark.parametrize("layout", ["A", "B"])
+def test_positional_pairs_match_reference_walk(spark, tiny, layout):
+    got = _rows(R.positional_swap_matching(spark, tiny, layout), ["client", "row_id", "slot_id"])
+    walk = reconcile(tiny, layout, positional=True)
+    want = sorted(((r["client"], r["row_id"], r["slot_id"]) for r in walk
+                   if r["row_id"] is not None and r["slot_id"] is not None), key=repr)
+    assert got == want
