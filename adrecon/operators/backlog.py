@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrecon.config import RECON, ReconConfig
+from adrecon.session import ship_package
 
 MAKE_GOOD = "Compensation"
 MAKE_GOOD_FAR = "Compensation (loin)"
@@ -138,6 +139,7 @@ def settle_make_goods(unpaired_airings: DataFrame, missed_slots: DataFrame,
     Returns one row per unpaired airing: comment, and for a make-good the
     consumed minute, slot and day.
     """
+    ship_package(unpaired_airings.sparkSession)
     airs = unpaired_airings.select("client", "channel_key", "date", F.lit(0).alias("phase"),
                                    F.col("row_id").alias("id"), F.col("air_minute").alias("minute"))
     slots = missed_slots.where(F.col("plan_minute").isNotNull()).select(

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrecon.config import RECON, ReconConfig
+from adrecon.session import ship_package
 
 GROUP_KEYS = ["client", "channel_key", "date"]
 AIRING, SLOT = 0, 1
@@ -270,6 +271,7 @@ def match_spots(events: DataFrame, exact: bool, positional: bool = False,
     slot) or null, the method, the minute gap, and both sides' minutes and
     labels, so reports need no join back to the inputs.
     """
+    ship_package(events.sparkSession)
     ordered = (
         events.select(*GROUP_KEYS, F.col("kind").cast("int"), F.col("id").cast("bigint"),
                       F.col("minute").cast("int"), F.col("code").cast("string"),

@@ -27,6 +27,8 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
+from adrecon.session import ship_package
+
 PLAN_CELLS_SCHEMA = ("slot_id bigint, workbook string, sheet_name string, row_no int, date_raw string, "
                      "plan_code string")
 
@@ -124,6 +126,7 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def read_plan_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
     """Plan rows of every workbook under ``path``, in the shape of the ``plan_cells`` table."""
+    ship_package(spark)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
     return files.mapInPandas(_unpack, PLAN_CELLS_SCHEMA)
