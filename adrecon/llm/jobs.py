@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrecon.llm import bpe, exact_dedup, language_id, sharding, simhash
+from adrecon.llm import bpe, exact_dedup, language_id, licences, private_data, sharding, simhash
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -48,3 +48,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near-duplicates."""
     return simhash.near_duplicates(read(spark, folder, "documents"), shingle_words=4, distance=4)
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that is, or in some line names, a known licence."""
+    return licences.scan_licences(read(spark, folder, "documents"))
+
+
+def documents_without_private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates in place of personal data and secrets."""
+    return private_data.replace_private_data(read(spark, folder, "documents"), key="corpus surrogates, first edition")
