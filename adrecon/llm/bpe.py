@@ -107,12 +107,14 @@ def _rank_file(docs: DataFrame, tokenizer_dir: str | None):
 
 def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  tokenizer_dir: str | None = None) -> DataFrame:
-    """One row per row of ``docs``: the id and ``token_ids``, the whole text's ids without special tokens.
+    """One row per row of ``docs``: the id, ``token_ids`` and ``exact``.
 
-    A null text counts as empty and has no tokens.  Ids may repeat or be null.
+    ``token_ids`` are the whole text's, without special tokens; ``exact`` tells
+    whether they decode to the text again.  A null text counts as empty and
+    has no tokens.  Ids may repeat or be null.
     """
-    return _map(docs, id_col, text_col, tokenizer_dir, T.StructType([T.StructField(
-        "token_ids", T.ArrayType(T.IntegerType()))]), _ids_batch)
+    return _map(docs, id_col, text_col, tokenizer_dir, T.StructType([
+        T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("exact", T.BooleanType())]), _ids_batch)
 
 
 def round_trip(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -146,7 +148,10 @@ def _map(docs: DataFrame, id_col: str, text_col: str, tokenizer_dir: str | None,
 
 
 def _ids_batch(codec: ByteBpe, texts: pa.Array) -> list[pa.Array]:
-    return [pa.array([codec.encode(t.as_py()) for t in texts], pa.list_(pa.int32()))]
+    plain = [t.as_py() for t in texts]
+    encoded = [codec.encode(t) for t in plain]
+    exact = [codec.decode(ids) == t.encode("utf-8", "replace") for ids, t in zip(encoded, plain, strict=True)]
+    return [pa.array(encoded, pa.list_(pa.int32())), pa.array(exact)]
 
 
 def _round_trip_batch(codec: ByteBpe, texts: pa.Array) -> list[pa.Array]:

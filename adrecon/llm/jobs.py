@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrecon.llm import bpe, exact_dedup, language_id, licences, private_data, sharding, simhash
+from adrecon.llm import bpe, decontamination, exact_dedup, language_id, licences, main_text, private_data, sharding, simhash, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -58,3 +58,23 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_private_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with surrogates in place of personal data and secrets."""
     return private_data.replace_private_data(read(spark, folder, "documents"), key="corpus surrogates, first edition")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it contains."""
+    return decontamination.find_contaminated(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text and its length in characters."""
+    return main_text.extract_main_text(read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned from three quarters of the labelled ones; the rest measure how right it is."""
+    docs = read(spark, folder, "documents")
+    held_out = fold("doc_id", 4) == 2
+    labels = read(spark, folder, "labels").where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
+    scored = toxicity.fit_toxicity(labelled, key=F.col("doc_id")).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -35,6 +35,7 @@ def test_rows(spark):
     assert sorted(bytes(r["decoded"]) for r in found) == sorted((t or "").encode() for _, t in rows)
     assert all(r["n_tokens"] == len(r["ids_text"].split()) for r in found)
     encoded = encode_texts(docs)
-    assert encoded.columns == ["doc_id", "token_ids"]
+    assert encoded.columns == ["doc_id", "token_ids", "exact"]
     assert [r["token_ids"] for r in encoded.where("doc_id = 1").collect()] == [[]]
+    assert encoded.where("exact").count() == len(rows)
     assert encode_texts(docs.limit(0)).count() == 0
