@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adrecon.llm.tables import written
+
 #: Words that licences spell in more than one way, and the spelling that counts.
 EQUIVALENT_SPELLINGS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sub license": "sublicense",
@@ -56,9 +58,11 @@ KNOWN_LICENCES = [
 
 def canonical(text: Column) -> Column:
     """The text's canonical form; empty for null."""
-    text = F.coalesce(text, F.lit(""))
-    text = F.regexp_replace(text, r"(?im)^[^\p{L}\n©]*(copyright\b|©|\(c\))[^\n]*(\d{4}|©|\(c\)|all rights reserved)[^\n]*$", " ")
-    text = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    text = F.lower(F.coalesce(text, F.lit("")))
+    lines = F.regexp_replace(text, r"(?m)^[^\p{L}\n©]*(copyright\b|©|\(c\))[^\n]*(\d{4}|©|\(c\)|all rights reserved)[^\n]*$", " ")
+    claims = F.contains(text, F.lit("copyright")) | F.contains(text, F.lit("©")) | F.contains(text, F.lit("(c)"))
+    text = F.regexp_replace(F.when(claims, lines).otherwise(text), r"[^\p{L}\p{N}]+", " ")
+    text = F.concat(F.lit(" "), text, F.lit(" "))
     for spelling, counted in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(f" {spelling} "), F.lit(f" {counted} "))
     return F.trim(text)
@@ -78,7 +82,7 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None, id_col: str =
     how many of its lines are.  Null and empty texts match nothing.  Rows that
     repeat an id count as one document.
     """
-    known = known if known is not None else known_digests(docs.sparkSession)
+    known, _ = written(docs.sparkSession, known if known is not None else known_digests(docs.sparkSession), "known-licences")
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     lines = F.split("text", r"\n")
     # The lines, and after them the whole text; a text of one line is both.
@@ -86,8 +90,7 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None, id_col: str =
         F.when(F.size(lines) > 1, F.concat(lines, F.array("text"))).otherwise(lines)).alias("at", "part"))
     digests = parts.select("id", (F.col("at") < F.col("n")).alias("is_line"),
                            ((F.col("at") == F.col("n")) | (F.col("n") == 1)).alias("is_whole"),
-                           canonical(F.col("part")).alias("form")) \
-        .where("form <> ''").withColumn("digest", F.sha2("form", 256))
+                           F.sha2(canonical(F.col("part")), 256).alias("digest"))
     found = digests.join(known, digests["digest"] == known["known"])
     return found.groupBy("id", "licence").agg(F.max("is_whole").alias("whole_text"),
                                               F.sum(F.col("is_line").cast("long")).alias("lines")) \
