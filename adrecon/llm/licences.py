@@ -88,9 +88,10 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None, id_col: str =
     # The lines, and after them the whole text; a text of one line is both.
     parts = rows.select("id", F.size(lines).alias("n"), F.posexplode(
         F.when(F.size(lines) > 1, F.concat(lines, F.array("text"))).otherwise(lines)).alias("at", "part"))
+    # Without the coalesce the join would first filter out null digests, and so compute each one twice.
     digests = parts.select("id", (F.col("at") < F.col("n")).alias("is_line"),
                            ((F.col("at") == F.col("n")) | (F.col("n") == 1)).alias("is_whole"),
-                           F.sha2(canonical(F.col("part")), 256).alias("digest"))
+                           F.coalesce(F.sha2(canonical(F.col("part")), 256), F.lit("")).alias("digest"))
     found = digests.join(known, digests["digest"] == known["known"])
     return found.groupBy("id", "licence").agg(F.max("is_whole").alias("whole_text"),
                                               F.sum(F.col("is_line").cast("long")).alias("lines")) \
