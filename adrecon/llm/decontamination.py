@@ -50,6 +50,12 @@ def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
     return set(zip(*[words[i:] for i in range(length)], strict=False))
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for long arrays of numbers much faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 class ItemIndex:
     """BM25 index of one lot of benchmark items."""
 
@@ -144,29 +150,32 @@ class ItemIndex:
         """Passages, by their first cell, and pieces that may reach the threshold in them."""
         pieces, terms = len(self.item_of), len(self.vocabulary)
         known = codes >= 0
-        at, term = np.divmod(np.unique(cell[known] * terms + codes[known]), terms)
+        at, term = np.divmod(_distinct(cell[known] * terms + codes[known]), terms)
         sizes = self.sizes[term]
         rows = np.repeat(self.starts[term] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         keys, place = np.unique(np.repeat(at, sizes) * pieces + self.posted[rows], return_inverse=True)
         if not len(keys):
-            return
+            return iter(())
         have = np.append(np.bincount(place, self.impacts[rows]), 0.0)
 
         def score_at(key: np.ndarray) -> np.ndarray:
             found = np.searchsorted(keys, key)
             return have[np.where(keys[np.minimum(found, len(keys) - 1)] == key, found, -1)]
 
-        passages = np.unique(np.concatenate([keys, keys - pieces]))
+        passages = _distinct(np.concatenate([keys, keys - pieces]))
         so_far = score_at(passages) + score_at(passages + pieces)
         likely = so_far >= self.threshold / 2
         common = self.common_row[term]
         common_at, common = at[common >= 0], common[common >= 0]
-        for key, score in zip(passages[likely].tolist(), so_far[likely].tolist(), strict=True):
-            c, piece = divmod(key, pieces)
-            lo, hi = np.searchsorted(common_at, [c, c + 2])
-            # A word in both cells counts twice here, which a bound may do.
-            if score + self.block_most[common[lo:hi], piece // BLOCK_PIECES].sum() >= self.threshold:
-                yield c, piece
+        c, piece = np.divmod(passages[likely], pieces)
+        low, high = np.searchsorted(common_at, c), np.searchsorted(common_at, c + 2)
+        block, bound = piece // BLOCK_PIECES, so_far[likely]
+        for b in np.unique(block):
+            # What the passage's common words can add to any piece of the block; one in both cells counts twice.
+            here, added = block == b, np.append(0.0, np.cumsum(self.block_most[common, b]))
+            bound[here] += added[high[here]] - added[low[here]]
+        reach = bound >= self.threshold
+        return zip(c[reach].tolist(), piece[reach].tolist(), strict=True)
 
 
 def find_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
