@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrecon.llm.tables import drop_ids
+from adrecon.llm.tables import drop_ids, written
 from adrecon.session import ship_package
 
 DIMENSIONS = 512
@@ -83,7 +83,8 @@ def learn_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
                            F.pmod(F.xxhash64(drawn_by, F.lit("sample")), F.lit(1_000_000)).alias("draw")) \
         .where("lang is not null and text is not null")
-    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    # Written and counted, so that the few languages go to the texts and not the texts to their language.
+    counts, _ = written(labelled.sparkSession, rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")), "language-counts")
     sample = rows.join(counts, "lang").where(F.col("draw") * F.col("n") < F.lit(per_language * 1_000_000)) \
         .select("lang", "text")
 
