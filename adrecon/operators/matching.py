@@ -20,9 +20,10 @@ Steps of a day, in order:
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,89 +43,82 @@ _OUT_COLS = ["client", "channel_key", "date", "kind", "id", "partner", "method",
              "partner_minute", "label", "partner_label"]
 
 
-def pair_cost(rt, pm, cfg: ReconConfig = RECON) -> int:
-    """Cost of pairing an airing minute with a slot minute."""
-    if rt is None or pm is None:
-        return cfg.untimed_match_cost
-    d = abs(rt - pm)
-    return d + cfg.far_match_surcharge if d > cfg.soft_match_limit else d
+def _gaps(air: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Minutes between airings and slots; infinite where either minute is unknown (NaN)."""
+    gaps = np.abs(air - slots)
+    return np.where(np.isnan(gaps), np.inf, gaps)
 
 
-def align(air: list, slots: list, cfg: ReconConfig = RECON) -> list[tuple[int, int]]:
-    """Minimum-cost non-crossing pairing of two ordered minute lists.
+def pair_costs(air: np.ndarray, slots: np.ndarray, cfg: ReconConfig = RECON) -> np.ndarray:
+    """What pairing each airing (rows) with each slot (columns) costs."""
+    gaps = _gaps(air[:, None], slots[None, :])
+    costs = np.where(gaps > cfg.soft_match_limit, gaps + cfg.far_match_surcharge, gaps)
+    return np.where(np.isinf(gaps), cfg.untimed_match_cost, costs).astype(np.int64)
 
-    Returns (airing index, slot index) pairs.  Costs: ``pair_cost`` per pair,
-    ``skip_airing_cost`` per unpaired airing, ``skip_slot_cost`` per unpaired
-    slot, or ``forced_slot_skip_cost`` when there are at least as many airings
-    as slots (so every slot gets used).  Among equal-cost alignments, reading
-    from the last airing and slot backwards, a pair is preferred to skipping a
-    slot, and skipping a slot to skipping an airing.
-    """
-    a_n, b_n = len(air), len(slots)
-    if a_n == 0 or b_n == 0:
-        return []
-    if a_n == b_n:
-        return [(i, i) for i in range(a_n)]
-    skip_air = cfg.skip_airing_cost
-    skip_slot = cfg.forced_slot_skip_cost if a_n >= b_n else cfg.skip_slot_cost
-    width = b_n + 1
-    back = bytearray((a_n + 1) * width)
-    prev = [b * skip_slot for b in range(width)]
-    for b in range(1, width):
-        back[b] = 1
-    for a in range(1, a_n + 1):
-        rt = air[a - 1]
-        cur = [0] * width
-        cur[0] = prev[0] + skip_air
-        row = a * width
-        back[row] = 2
-        for b in range(1, width):
-            best = prev[b - 1] + pair_cost(rt, slots[b - 1], cfg)
-            step = 0
-            c = cur[b - 1] + skip_slot
-            if c < best:
-                best, step = c, 1
-            c = prev[b] + skip_air
-            if c < best:
-                best, step = c, 2
-            cur[b] = best
-            back[row + b] = step
-        prev = cur
-    pairs = []
-    a, b = a_n, b_n
-    while a > 0 or b > 0:
-        step = back[a * width + b]
-        if step == 0:
-            pairs.append((a - 1, b - 1))
-            a, b = a - 1, b - 1
-        elif step == 1:
-            b -= 1
-        else:
-            a -= 1
-    pairs.reverse()
-    return pairs
 
+def align(air: np.ndarray, slots: np.ndarray, cfg: ReconConfig = RECON) -> list[tuple[int, int]]:
+    """The cheapest pairing of airings with slots in which no two pairs cross.
 
-def should_swap(rt_i, pm_i, pm_j, rt_next, cfg: ReconConfig = RECON) -> bool:
-    """Whether airing i should take the next slot j instead of its own slot i.
+    ``pair_costs`` apply to pairs, ``skip_airing_cost`` to an airing left over
+    and ``skip_slot_cost`` to a slot left over, or ``forced_slot_skip_cost``
+    where airings suffice for all slots.  Of equally cheap pairings, seen from
+    the end of the day, the one that pairs earlier wins, then the one that
+    leaves a slot over.
 
-    Swap when airing i is within ``swap_near`` of slot j and more than
-    ``swap_first_far`` from slot i, unless the next airing is within
-    ``swap_next_max`` of slot j, nearer to it than to slot i, and farther
-    from slot i than airing i is.  Unknown minutes count as infinitely far.
+    ``cheapest[i, j]`` is the least cost of the first i airings and j slots.
+    A row follows from the one above in three array operations: slots left
+    over add the same amount each, so the best number of them is a running
+    minimum once that amount is taken off.
+    """
+    n, m = len(air), len(slots)
+    if n == m:
+        return [(i, i) for i in range(n)]
+    slot_cost = cfg.skip_slot_cost if n < m else cfg.forced_slot_skip_cost
+    costs, left_over = pair_costs(air, slots, cfg), slot_cost * np.arange(m + 1, dtype=np.int64)
+    cheapest = np.empty((n + 1, m + 1), np.int64)
+    cheapest[0] = left_over
+    for i, row in enumerate(costs):
+        reached = cheapest[i] + cfg.skip_airing_cost
+        reached[1:] = np.minimum(reached[1:], cheapest[i, :-1] + row)
+        cheapest[i + 1] = np.minimum.accumulate(reached - left_over) + left_over
+
+    paired = cheapest[1:, 1:] == cheapest[:-1, :-1] + costs
+    skipped = cheapest[1:, 1:] == cheapest[1:, :-1] + slot_cost
+    pairs, end = [], m
+    for i in range(n - 1, -1, -1):
+        # The airing's last slot that it may pair with, if only slots left over lie behind it.
+        while end and not paired[i, end - 1] and skipped[i, end - 1]:
+            end -= 1
+        if end and paired[i, end - 1]:
+            end -= 1
+            pairs.append((i, end))
+    return pairs[::-1]
+
+
+def rank_pairs(air: np.ndarray, slots: np.ndarray, air_at: np.ndarray, slot_at: np.ndarray,
+               cfg: ReconConfig = RECON) -> list[tuple[int, int]]:
+    """Pair the k-th airing with the k-th slot, then let neighbours trade slots.
+
+    ``air_at`` and ``slot_at`` are the places of the airings and slots in the
+    whole day; only those next to each other there trade.  An airing wants to
+    trade when its neighbour's slot is near and its own far, unless the
+    neighbour has the better claim.  An airing that has just traded doesn't
+    trade again, so of several in a row that want to, every other one does.
     """
-    if rt_i is None:
-        return False
-    inf = float("inf")
-    d1 = abs(rt_i - pm_i) if pm_i is not None else inf
-    d2 = abs(rt_i - pm_j) if pm_j is not None else inf
-    if not (d2 <= cfg.swap_near and d1 > cfg.swap_first_far):
-        return False
-    if rt_next is None:
-        return True
-    e1 = abs(rt_next - pm_i) if pm_i is not None else inf
-    e2 = abs(rt_next - pm_j) if pm_j is not None else inf
-    return not (e2 <= cfg.swap_next_max and e2 < e1 and e1 > d1)
+    n = min(len(air), len(slots))
+    taken = np.arange(n)
+    if n > 1:
+        air, slots = air[:n], slots[:n]
+        own, wanted = _gaps(air[:-1], slots[:-1]), _gaps(air[:-1], slots[1:])
+        kept, given = _gaps(air[1:], slots[1:]), _gaps(air[1:], slots[:-1])
+        claim = (kept <= cfg.swap_next_max) & (kept < given) & (given > own)
+        adjacent = (np.diff(air_at[:n]) == 1) & (np.diff(slot_at[:n]) == 1)
+        wants = adjacent & (wanted <= cfg.swap_near) & (own > cfg.swap_first_far) & ~claim
+        places = np.arange(n - 1)
+        run_start = np.maximum.accumulate(np.where(wants, -1, places))
+        trades = places[wants & ((places - run_start) % 2 == 1)]
+        taken[trades], taken[trades + 1] = trades + 1, trades
+    return list(enumerate(taken.tolist()))
 
 
 def match_day(air_min: list, slot_min: list, air_code: list | None = None,
@@ -135,55 +129,33 @@ def match_day(air_min: list, slot_min: list, air_code: list | None = None,
     Returns (assign, method): for each airing the slot index or None, and
     'exact', 'aligned' / 'positional', 'nearest' or None.
     """
-    n, m = len(air_min), len(slot_min)
-    assign: list = [None] * n
-    method: list = [None] * n
-    locked = [False] * n
-    used = [False] * m
-    if air_code is not None and slot_code is not None and n and m:
-        by_code: dict = defaultdict(deque)
-        for j, c in enumerate(slot_code):
-            if c is not None:
-                by_code[c].append(j)
-        for i, c in enumerate(air_code):
-            if c is not None and by_code.get(c):
-                j = by_code[c].popleft()
-                assign[i], method[i], locked[i], used[j] = j, "exact", True, True
-    air_rest = [i for i in range(n) if not locked[i]]
-    slot_rest = [j for j in range(m) if not used[j]]
-    if positional:
-        for i, j in zip(air_rest, slot_rest):
-            assign[i], method[i], used[j] = j, "positional", True
-        for i in range(n - 1):
-            if locked[i] or locked[i + 1]:
-                continue
-            j1, j2 = assign[i], assign[i + 1]
-            if j1 is None or j2 is None or j2 != j1 + 1:
-                continue
-            if should_swap(air_min[i], slot_min[j1], slot_min[j2], air_min[i + 1], cfg):
-                assign[i], assign[i + 1] = j2, j1
-    else:
-        pairs = align([air_min[i] for i in air_rest], [slot_min[j] for j in slot_rest], cfg)
-        for a, b in pairs:
-            i, j = air_rest[a], slot_rest[b]
-            assign[i], method[i], used[j] = j, "aligned", True
-    free = [j for j in range(m) if not used[j]]
-    far = float("inf")
-    for i in range(n):
-        if assign[i] is not None:
-            continue
-        if not free:
-            break
-        rt = air_min[i]
-        if rt is None:
-            continue
-        best_k, best_d = 0, None
-        for k, j in enumerate(free):
-            pm = slot_min[j]
-            d = abs(rt - pm) if pm is not None else far
-            if best_d is None or d < best_d:
-                best_k, best_d = k, d
-        assign[i], method[i] = free.pop(best_k), "nearest"
+    air, slots = np.array(air_min, float), np.array(slot_min, float)
+    assign: list = [None] * len(air)
+    method: list = [None] * len(air)
+    free = np.ones(len(slots), bool)
+
+    def take(pairs, how: str) -> None:
+        for i, j in pairs:
+            assign[i], method[i], free[j] = int(j), how, False
+
+    by_code: dict = defaultdict(lambda: ([], []))
+    for side, codes in enumerate((air_code or [], slot_code or [])):
+        for place, code in enumerate(codes):
+            if code is not None:
+                by_code[code][side].append(place)
+    for airings, booked in by_code.values():
+        take(zip(airings, booked), "exact")
+
+    air_at = np.array([i for i, j in enumerate(assign) if j is None], int)
+    slot_at = np.flatnonzero(free)
+    rest = air[air_at], slots[slot_at]
+    pairs = rank_pairs(*rest, air_at, slot_at, cfg) if positional else align(*rest, cfg)
+    take([(air_at[i], slot_at[j]) for i, j in pairs], "positional" if positional else "aligned")
+
+    for i in air_at:
+        if assign[i] is None and air_min[i] is not None and free.any():
+            open_slots = np.flatnonzero(free)
+            take([(i, open_slots[_gaps(air[i], slots[open_slots]).argmin()])], "nearest")
     return assign, method
 
 

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import itertools
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from adrecon.operators.backlog import EXTRA, MAKE_GOOD, MAKE_GOOD_FAR, Backlog, settle, settle_make_goods
-from adrecon.operators.matching import align, match_day, match_spots, pair_cost
-
-RECON_SKIP = 30
+from adrecon.operators.matching import align, match_day, match_spots
 
 
 def _assign(air, slots, air_code=None, slot_code=None, positional=False):
@@ -42,31 +40,65 @@ def test_equal_counts_pair_rank_to_rank():
     assert _assign([1500, 400, 900], [360, 800, 1700]) == [0, 1, 2]
 
 
-def _all_alignments(a_n, b_n):
-    """Every non-crossing partial pairing of a_n airings with b_n slots."""
-    for k in range(0, min(a_n, b_n) + 1):
-        for ai in itertools.combinations(range(a_n), k):
-            for bi in itertools.combinations(range(b_n), k):
-                yield list(zip(ai, bi))
+def _walks(a, b):
+    """Every way to go from the last airing and slot to the first: 0 pairs both, 1 skips a slot, 2 an airing."""
+    if a == b == 0:
+        yield ()
+        return
+    for step, (da, db) in enumerate(((1, 1), (0, 1), (1, 0))):
+        if a >= da and b >= db:
+            for rest in _walks(a - da, b - db):
+                yield (step, *rest)
 
 
-def _cost(pairs, air, slots):
-    a_n, b_n = len(air), len(slots)
-    skip_slot = 10**12 if a_n >= b_n > 0 else RECON_SKIP
-    return (sum(pair_cost(air[i], slots[j]) for i, j in pairs)
-            + (a_n - len(pairs)) * RECON_SKIP + (b_n - len(pairs)) * skip_slot)
+def _walk_cost(walk, air, slots):
+    """Cost and pairs of one walk: 30 for what is skipped, the gap for a pair, 5000 more beyond three hours."""
+    a, b, cost, pairs = len(air), len(slots), 0, []
+    slot_skip = 10**12 if a >= b > 0 else 30
+    for step in walk:
+        a, b = a - (step != 1), b - (step != 2)
+        if step:
+            cost += slot_skip if step == 1 else 30
+            continue
+        pairs.append((a, b))
+        gap = None if None in (air[a], slots[b]) else abs(air[a] - slots[b])
+        cost += 1800 if gap is None else gap + 5000 * (gap > 180)
+    return cost, walk, pairs[::-1]
 
 
-_MIN = st.one_of(st.none(), st.integers(min_value=360, max_value=1799))
+_MIN = st.one_of(st.none(), st.integers(min_value=360, max_value=1799), st.sampled_from([600, 615, 630, 660]))
 
 
-@settings(max_examples=150, deadline=None)
+@settings(max_examples=250, deadline=None)
 @given(st.lists(_MIN, max_size=5), st.lists(_MIN, max_size=5))
-def test_alignment_is_a_non_crossing_minimum(air, slots):
-    pairs = align(air, slots)
-    assert all(i2 > i1 and j2 > j1 for (i1, j1), (i2, j2) in zip(pairs, pairs[1:]))
-    best = min(_cost(p, air, slots) for p in _all_alignments(len(air), len(slots)))
-    assert _cost(pairs, air, slots) == best
+def test_alignment_is_the_first_of_the_cheapest(air, slots):
+    best = min(_walk_cost(w, air, slots) for w in _walks(len(air), len(slots)))
+    assert align(np.array(air, float), np.array(slots, float)) == best[2]
+
+
+def _trade_in_turn(air, slots):
+    """Rank pairs with trades decided one airing after the other."""
+    held = list(range(min(len(air), len(slots))))
+    gap = lambda i, j: float("inf") if None in (air[i], slots[j]) else abs(air[i] - slots[j])
+    for i in range(len(held) - 1):
+        j = held[i]
+        if held[i + 1] == j + 1 and gap(i, j + 1) <= 5 and gap(i, j) > 20:
+            neighbour = gap(i + 1, j + 1), gap(i + 1, j)
+            if not (neighbour[0] <= 20 and neighbour[0] < neighbour[1] and neighbour[1] > gap(i, j)):
+                held[i:i + 2] = j + 1, j
+    return held
+
+
+_CLOSE = st.one_of(st.none(), st.integers(min_value=600, max_value=680))
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(_CLOSE, min_size=2, max_size=7))
+def test_trades_equal_deciding_in_turn(minutes):
+    for shift in (22, 25, 60):
+        slots = [600 + shift * k for k in range(len(minutes))]
+        assert match_day(minutes, slots, positional=True)[0] == _trade_in_turn(minutes, slots)
+        assert match_day([s + 24 for s in slots], slots, positional=True)[0] == _trade_in_turn([s + 24 for s in slots], slots)
 
 
 @settings(max_examples=150, deadline=None)
