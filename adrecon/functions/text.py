@@ -7,12 +7,12 @@ codegen; nothing leaves the JVM.
 
 Spark has no Unicode normalisation function, so the compatibility
 decomposition is expressed as data: a ``translate`` table derived from
-``unicodedata`` at import time maps every Basic Multilingual Plane character
+``unicodedata`` at import time maps every character
 whose decomposition (combining marks dropped) is a single character, and drops
 combining marks.  Characters decomposing into several characters (ligatures,
 ``½``, ``™``, enclosed numbers) are expanded through a constant map, only on
-the rare values that contain one.  Hangul syllables, CJK squares and Arabic
-presentation forms stay composed; their letters never reach a key anyway.
+the rare values that contain one.  Only Hangul syllables stay composed: they
+decompose into Hangul letters, and keys hold none but A-Z and 0-9.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ def _decompose(ch: str) -> str:
 @lru_cache(maxsize=1)
 def _fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     src, dst, drops, multi = [], [], [], []
-    for cp in range(0x80, 0x10000):
-        if 0xD800 <= cp <= 0xDFFF:
+    for cp in range(0x80, 0x110000):
+        if 0xD800 <= cp <= 0xDFFF or 0xAC00 <= cp <= 0xD7A3:
             continue
         ch = chr(cp)
         out = _decompose(ch)
@@ -49,7 +49,7 @@ def _fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
         elif len(out) == 1:
             src.append(ch)
             dst.append(out)
-        elif cp < 0x2500 or 0xFB00 <= cp <= 0xFB06:
+        else:
             multi.append((ch, out))
     # translate() deletes the characters listed past the end of the replacement.
     return "".join(src) + "".join(drops), "".join(dst), tuple(multi)

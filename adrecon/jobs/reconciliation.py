@@ -19,7 +19,7 @@ from adrecon.functions.times import broadcast_minute, fraction_air_seconds, text
 from adrecon.operators.matching import AIRING
 from adrecon.plans import conform
 from adrecon.plans.reconcile import REPORT_COLUMNS, REPORT_COLUMNS_B, Reconciliation
-from adrecon.session import work_dir, write_table
+from adrecon.session import work_dir, write_by_folder, write_table
 from adrecon.sources.tables import read_table
 
 def reconciliation(spark: SparkSession, folder: str, layout: str = "A",
@@ -272,9 +272,8 @@ def write_report(spark: SparkSession, report: DataFrame, path: str, columns: lis
     over several tasks while keeping each file in seq order; file names
     follow the range order.  Only the partitions produced are replaced.
     """
-    ordered = report.repartitionByRange("client", "channel_key", "seq").sortWithinPartitions(
-        "client", "channel_key", "seq")
-    write_table(ordered.select(*columns), path, ["client", "channel_key"])
+    ranged = report.repartitionByRange("client", "channel_key", "seq")
+    write_by_folder(ranged.select(*columns), path, ["client", "channel_key"], ("seq",))
     return read_report(spark, path, columns, report.schema)
 
 

@@ -147,7 +147,10 @@ def merge_replies(review: SpendReview, replies: DataFrame) -> DataFrame:
     latest = (replies.where(F.col("secteur") == F.col("segment_label"))
               .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
               .select(F.col("secteur").alias("sector"), "http_status",
-                      F.try_parse_json(_clean_reply(F.col("reply_text"))).alias("v")))
+                      F.try_parse_json(F.concat(F.lit("["), _clean_reply(F.col("reply_text")), F.lit("]"))).alias("all")))
+    # Within brackets, text after the object makes the whole unreadable, and a second object shows as one.
+    only = F.when(F.variant_get("all", "$[1]", "variant").isNull(), F.variant_get("all", "$[0]", "variant"))
+    latest = latest.select("sector", "http_status", only.alias("v"))
     usable = (F.col("http_status") == 200) & F.col("v").isNotNull() & \
         F.schema_of_variant(F.col("v")).startswith("OBJECT")
     merged = keys.join(latest, "sector", "left").join(rule, ["sector", "section"], "left")

@@ -32,8 +32,8 @@ def date_window(df: DataFrame, date_col: str, cutoff: dt.date | None = None):
     One aggregate row reaches the driver; the bounds then filter the log at its scan.
     """
     cutoff = cutoff or default_cutoff()
-    row = df.agg(F.min(F.col(date_col).cast("date")).alias("lo"),
-                 F.max(F.col(date_col).cast("date")).alias("hi")).first()
+    row = df.agg(F.min(F.col(date_col).try_cast("date")).alias("lo"),
+                 F.max(F.col(date_col).try_cast("date")).alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
     return row["lo"], min(row["hi"], cutoff)
@@ -47,9 +47,9 @@ def window_table(spark, windows: dict[str, tuple | None]) -> DataFrame:
 
 def _optional(df: DataFrame, name: str, candidates: list[str], dtype: str) -> Column:
     if name in df.columns:
-        return F.col(name).cast(dtype).alias(name)
+        return F.col(name).try_cast(dtype).alias(name)
     found = find_column(df.columns, candidates)
-    return (F.col(found) if found else F.lit(None)).cast(dtype).alias(name)
+    return (F.col(found) if found else F.lit(None)).try_cast(dtype).alias(name)
 
 
 def _in_window(date: Column, window) -> Column:
@@ -64,7 +64,7 @@ def conform_airings_a(raw: DataFrame, window, persist: bool = True) -> DataFrame
     Raises ValueError when the date, channel, time or brand column is missing.
     """
     keys = bind_key_columns(raw, LAYOUT_A_KEYS, "A")
-    date = F.col(keys["date"]).cast("date")
+    date = F.col(keys["date"]).try_cast("date")
     channel = trim_ws(F.col(keys["channel"]).cast("string"))
     client = trim_ws(F.col(keys["brand"]).cast("string"))
     seconds = air_seconds_of(F.col(keys["time"]), raw.schema[keys["time"]].dataType)
@@ -111,7 +111,7 @@ def conform_airings_b(raw: DataFrame, window, channels=RECON.layout_b_channels,
     Raises ValueError when the date, channel, start time or brand column is missing.
     """
     keys = bind_key_columns(raw, LAYOUT_B_KEYS, "B")
-    date = F.col(keys["date"]).cast("date")
+    date = F.col(keys["date"]).try_cast("date")
     payload = [_optional(raw, name, [name], dtype) for name, dtype in LAYOUT_B_PAYLOAD]
     out = (
         raw.where(_in_window(date, window))
@@ -171,7 +171,7 @@ def sheet_labels(sheet_names: DataFrame, vocabulary: DataFrame) -> DataFrame:
     brand = F.when(
         F.col("best").isNotNull(),
         F.array_join(F.slice("tokens", 1, F.col("n") - F.col("best.k")), " "),
-    ).when(F.col("n") > 1, head).otherwise(F.col("sheet_name"))
+    ).when(F.col("n") > 1, head).otherwise(trim_ws(F.col("sheet_name")))
     return out.select(
         "sheet_name",
         brand.alias("brand"),

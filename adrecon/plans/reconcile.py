@@ -29,6 +29,7 @@ from adrecon.operators.backlog import settle_make_goods
 from adrecon.operators.matching import AIRING, SLOT, match_spots
 from adrecon.operators.sequence import block_sequence
 from adrecon.plans import conform
+from adrecon.sources.tables import LAYOUT_KEYS, bind_key_columns
 from adrecon.session import materialize
 
 NOT_AIRED = "Non diffusé"
@@ -88,7 +89,8 @@ class Reconciliation:
     def window(self):
         if self._window is not None:
             return self._window
-        return conform.date_window(self.log_raw, self.layout.date_column, self.cutoff)
+        keys = bind_key_columns(self.log_raw, LAYOUT_KEYS[self.layout.name], self.layout.name)
+        return conform.date_window(self.log_raw, keys["date"], self.cutoff)
 
     @cached_property
     def airings(self) -> DataFrame:

@@ -15,6 +15,7 @@ import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -50,6 +51,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def write_by_folder(df: DataFrame, path: str, keys: list[str], order: tuple[str, ...] = ()) -> None:
+    """Write ``df`` with one folder per combination of ``keys``, replacing only those it produces.
+
+    Folder names come from columns of their own, ``<key>_folder``, which are
+    never null or empty, so null and blank keys get folders apart and all keys
+    keep their values as data.  Rows of a file are sorted by ``order``.  Read
+    the table back by naming its columns.
+    """
+    folders = {f"{k}_folder": F.coalesce(F.concat(F.lit("_"), F.col(k).cast("string")), F.lit("none")) for k in keys}
+    write_table(df.withColumns(folders).sortWithinPartitions(*folders, *order), path, list(folders))
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 

@@ -72,6 +72,7 @@ LAYOUT_B_KEYS = {
     "time": ["h.debut", "h début", "heure debut", "hdeb", "début"],
     "brand": ["marque"],
 }
+LAYOUT_KEYS = {"A": LAYOUT_A_KEYS, "B": LAYOUT_B_KEYS}
 
 
 def bind_key_columns(df: DataFrame, keys: dict[str, list[str]], layout: str) -> dict[str, str]:

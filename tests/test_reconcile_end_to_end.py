@@ -29,7 +29,7 @@ def test_report_matches_reference_walk(spark, data_root, folder_name, layout):
     job = R.reconcile_aired_days if layout == "A" else R.reconcile_full_calendar
     cols = COLUMNS + (["month", "year"] if layout == "B" else [])
     got = _rows(job(spark, folder), cols)
-    want = sorted((tuple(r[c] for c in cols) for r in reconcile(folder, layout)), key=repr)
+    want = sorted((tuple(r[c] for c in cols) for r in reconcile(spark, folder, layout)), key=repr)
     assert len(got) == len(want)
     assert got == want
 
@@ -63,13 +63,23 @@ def test_shuffled_input_changes_nothing(spark, tiny):
     assert base == again
 
 
-def test_missing_key_column_fails_clearly(spark, tiny):
-    log = read_table(spark, tiny, "airing_log_a").drop("heurep")
+@pytest.mark.parametrize("column,field", [("heurep", "time"), ("datep", "date")])
+def test_missing_key_column_fails_clearly(spark, tiny, column, field):
+    log = read_table(spark, tiny, "airing_log_a").drop(column)
     plan = read_table(spark, tiny, "plan_cells")
-    with pytest.raises(ValueError, match="time"):
+    with pytest.raises(ValueError, match=field):
         Reconciliation(spark, log, plan, "A").airings
 
 
+def test_renamed_headers_and_unreadable_dates(spark, tiny):
+    log, plan = read_table(spark, tiny, "airing_log_a"), read_table(spark, tiny, "plan_cells")
+    base = Reconciliation(spark, log, plan, "A").airings.where("row_id % 7 <> 0")
+    text_dates = F.when(F.col("row_id") % 7 == 0, "soon").otherwise(F.col("datep").cast("string"))
+    odd = log.withColumn("Date P", text_dates).drop("datep")
+    cols = ["row_id", "date", "client", "air_minute"]
+    assert _rows(Reconciliation(spark, odd, plan, "A").airings, cols) == _rows(base, cols)
+
+
 def test_make_good_lag_points_at_earlier_missed_slots(spark, tiny):
     lag = R.make_good_lag(spark, tiny, "B")
     report = R.reconciliation(spark, tiny, "B").report
@@ -86,7 +96,7 @@ def test_make_good_lag_points_at_earlier_missed_slots(spark, tiny):
 @pytest.mark.parametrize("layout", ["A", "B"])
 def test_positional_pairs_match_reference_walk(spark, tiny, layout):
     got = _rows(R.positional_swap_matching(spark, tiny, layout), ["client", "row_id", "slot_id"])
-    walk = reconcile(tiny, layout, positional=True)
+    walk = reconcile(spark, tiny, layout, positional=True)
     want = sorted(((r["client"], r["row_id"], r["slot_id"]) for r in walk
                    if r["row_id"] is not None and r["slot_id"] is not None), key=repr)
     assert got == want

@@ -106,7 +106,7 @@ def test_report_written_by_partition_in_seq_order(spark, tiny):
     back = R.write_report(spark, r.report, path, REPORT_COLUMNS)
     assert back.columns == REPORT_COLUMNS
     assert back.count() == r.report.count()
-    parts = [d for d in glob.glob(os.path.join(path, "client=*", "channel_key=*")) if os.path.isdir(d)]
+    parts = [d for d in glob.glob(os.path.join(path, "client_folder=*", "channel_key_folder=*")) if os.path.isdir(d)]
     assert parts
     for d in parts:
         seqs = []
@@ -117,3 +117,14 @@ def test_report_written_by_partition_in_seq_order(spark, tiny):
     one = back.select("client").where(F.col("client").isNotNull()).first()["client"]
     R.write_report(spark, r.report.where(F.col("client") == one), path, REPORT_COLUMNS)
     assert spark.read.parquet(path).count() == r.report.count()
+
+
+def test_blank_and_null_names_are_written_apart(spark, scratch_dir):
+    from adrecon.session import write_by_folder
+
+    # Made-up names: null, empty, blank, and ones that look like folder names.
+    rows = [(c, k, i) for i, (c, k) in enumerate([(None, "2M"), ("", "2M"), (" ", ""), ("none", None), ("_none", None), (None, None)])]
+    path = os.path.join(scratch_dir, "report")
+    write_by_folder(spark.createDataFrame(rows, "client string, channel_key string, seq int"), path, ["client", "channel_key"])
+    back = spark.read.parquet(path).select("client", "channel_key", "seq")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
