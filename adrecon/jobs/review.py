@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrecon.plans import commentary as C
-from adrecon.plans.review import SpendReview, conform_spend, facets, select_segment
-from adrecon.session import materialize
+from adrecon.plans.review import (SpendReview, conform_spend, facets, select_segment, select_segments, selection_key,
+                                  selection_parts)
+from adrecon.session import materialize, work_dir, write_table
 from adrecon.sources.tables import read_table
 
 
@@ -140,6 +141,34 @@ def review_outline(spark: SparkSession, folder: str) -> DataFrame:
     return C.outline(review(spark, folder))
 
 
+def advertiser_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Advertisers that entered, left, gained or lost ground between a sector's two latest years."""
+    return review(spark, folder).advertiser_moves
+
+
+def selection_reviews(spark: SparkSession, folder: str, charts_path: str | None = None,
+                      outline_path: str | None = None) -> DataFrame:
+    """Figures and commentary of every selection that the writer was asked about, whole sectors or some sub-sectors.
+
+    Also writes each selection's chart numbers and outline as tables, by
+    default in the shared work folder.
+    """
+    replies = read_table(spark, folder, "review_replies")
+    r = SpendReview(select_segments(spend(spark, folder), replies), persist=True)
+    secteur, label = (selection_parts(F.col("sector"))[i] for i in (0, 1))
+
+    def named(table: DataFrame) -> DataFrame:
+        return table.select(secteur.alias("secteur"), label.alias("segment_label"), *[c for c in table.columns if c != "sector"])
+
+    write_table(named(C.chart_data(r)), charts_path or work_dir(spark, "selection-charts"))
+    write_table(named(C.outline(r, label)), outline_path or work_dir(spark, "selection-outlines"))
+    key = selection_key(F.col("secteur"), F.col("segment_label"))
+    texts = C.merge_replies(r, replies.withColumns({"secteur": key, "segment_label": key}))
+    figures = r.segment_kpis.select("sector", "year_last", "total_last", "evol_vs_prev", "evol_vs_prev2")
+    return named(texts.join(figures, "sector").select(
+        "sector", "section", "year_last", "total_last", "evol_vs_prev", "evol_vs_prev2", "source", "text"))
+
+
 def approx_advertiser_counts(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct advertisers per sector, year and medium (HyperLogLog++)."""
     rows = spend(spark, folder).where(

@@ -215,13 +215,13 @@ def chart_data(review: SpendReview) -> DataFrame:
         "sector", "chart", "series", F.col("position").cast("int"), "category", "value")
 
 
-def outline(review: SpendReview) -> DataFrame:
-    """Ordered review sections of each sector with titles and year range."""
+def outline(review: SpendReview, label: Column | None = None) -> DataFrame:
+    """Ordered review sections of each sector with titles and year range; ``label`` names it in titles."""
     yr = review.years.groupBy("sector").agg(F.min("year").alias("y0"), F.max("year").alias("y1"))
     base = yr.join(review.medias_present, "sector", "left").select(
         "sector", F.concat(F.col("y0").cast("string"), F.lit(" – "), F.col("y1").cast("string")).alias("year_range"),
         F.coalesce("medias", F.array()).alias("medias"))
-    label = F.col("sector")
+    label = F.col("sector") if label is None else label
     fixed = F.array(
         F.struct(F.lit(1).alias("position"), F.lit("cover").alias("section"),
                  F.concat(F.lit("Media Review\n"), label, F.lit("\n| "), F.col("year_range")).alias("title")),

@@ -119,7 +119,8 @@ class Reconciliation:
 
     @cached_property
     def plan(self) -> DataFrame:
-        return conform.label_plan(self.checked_plan, self.vocabulary, self.persist)
+        """Booked slots: the conformed plan table that every later stage reads."""
+        return self._keep(conform.label_plan(self.checked_plan, self.vocabulary, self.persist), "plan")
 
     @cached_property
     def resolution(self) -> DataFrame:

@@ -20,29 +20,44 @@ from pyspark.sql import functions as F
 
 from adrecon.config import REVIEW, ReviewConfig
 from adrecon.functions.text import trim_ws
+from adrecon.operators.sequence import block_sequence
 from adrecon.sources.tables import find_column
 
 SPEND = "decimal(18,2)"
 _AMOUNT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
+def _amount_column(raw: DataFrame) -> str:
+    found = next((c for c in raw.columns if "tarif" in c.strip().lower()), None)
+    if found is None:
+        raise ValueError("spend rows: no column whose header contains 'tarif'")
+    return found
+
+
+def _amount(text: Column) -> Column:
+    """An optionally signed plain decimal with a point as its value; null for any other text."""
+    return F.when(text.rlike(_AMOUNT), text.try_cast(SPEND))
+
+
+def unreadable_amounts(raw: DataFrame) -> DataFrame:
+    """Rows whose amount is neither empty nor a plain decimal, with ``amount_text``, the amount as it stands."""
+    amount = F.col(f"`{_amount_column(raw)}`").cast("string")
+    text = trim_ws(amount)
+    return raw.where((text != "") & _amount(text).isNull()).withColumn("amount_text", amount)
+
+
 def conform_spend(raw: DataFrame) -> DataFrame:
     """Spend rows with trimmed sector names and amounts read from text.
 
     The amount column is the first whose header contains 'tarif' (any case).
-    An optionally signed plain decimal with a point is its value; anything
-    else (empty, words, comma decimals, '-') counts as 0.
+    An amount that isn't a plain decimal (empty, words, comma decimals, '-')
+    counts as 0.
     """
-    tarif = next((c for c in raw.columns if "tarif" in c.strip().lower()), None)
-    if tarif is None:
-        raise ValueError("spend rows: no column whose header contains 'tarif'")
-
     def col(name: str, candidates: list[str]) -> Column:
         found = name if name in raw.columns else find_column(raw.columns, candidates)
         return F.col(found) if found else F.lit(None)
 
-    text = trim_ws(F.col(tarif).cast("string"))
-    spend = F.when(text.rlike(_AMOUNT), text.try_cast(SPEND)).otherwise(F.lit(0).cast(SPEND))
+    spend = _amount(trim_ws(F.col(f"`{_amount_column(raw)}`").cast("string")))
     return raw.select(
         trim_ws(col("secteur", ["secteur"]).cast("string")).alias("sector"),
         trim_ws(col("sous_secteur", ["soussecteur", "sous secteur"]).cast("string")).alias("sub_sector"),
@@ -67,6 +82,34 @@ def select_segment(spend: DataFrame, sector: str = "", sub_sectors: list[str] |
     return out
 
 
+def selection_key(sector: Column, label: Column) -> Column:
+    """One text for a sector and the label of a selection of it; ``selection_parts`` reads it."""
+    return F.to_json(F.array(sector, label))
+
+
+def selection_parts(key: Column) -> Column:
+    """The sector and the label of a selection key, as an array."""
+    return F.from_json(key, "array<string>")
+
+
+def select_segments(spend: DataFrame, selections: DataFrame) -> DataFrame:
+    """Spend rows of many review selections at once, with the selection's key as their sector.
+
+    ``selections`` has ``secteur`` and ``segment_label``: the sector's own name
+    for all of it, or sub-sectors joined by ' + '.  Rows that several
+    selections share appear once for each.
+    """
+    wanted = selections.select("secteur", "segment_label").where("secteur is not null and segment_label is not null").distinct()
+    wanted = wanted.select(
+        selection_key(F.col("secteur"), F.col("segment_label")).alias("selection"), trim_ws(F.col("secteur")).alias("sector"),
+        F.when(F.col("secteur") != F.col("segment_label"), F.split("segment_label", r" \+ ")).alias("parts"))
+    whole = spend.join(wanted.where("parts is null").select("selection", "sector"), "sector")
+    parts = wanted.where("parts is not null").select("selection", "sector", F.explode("parts").alias("part"))
+    some = parts.select("selection", "sector", trim_ws(F.col("part")).alias("sub_sector")).distinct()
+    rows = whole.unionByName(spend.join(some, ["sector", "sub_sector"]))
+    return rows.drop("sector").withColumnRenamed("selection", "sector")
+
+
 def facets(spend: DataFrame) -> DataFrame:
     """Each sector with its sorted sub-sectors, sorted years and row count."""
     s = spend.where(F.col("sector").isNotNull() & (F.col("sector") != ""))
@@ -248,6 +291,32 @@ class SpendReview:
         return tops.join(totals, ["sector", "year"]).select(
             "sector", "year", "rank", "brand", "spend", _pct(F.col("spend"), F.col("total")).alias("sos_pct"))
 
+    @cached_property
+    def advertiser_moves(self) -> DataFrame:
+        """Every advertiser of a sector's two latest years: spend, share and rank in both, and what became of it."""
+        pair = self.review_years.where(F.col("year_prev").isNotNull()).select("sector", "year_last", "year_prev")
+        last = (F.col("year") == F.col("year_last")).alias("is_last")
+        sums = (self.rows.where(F.col("brand").isNotNull()).join(pair, "sector")
+                .where(F.col("year").isin(F.col("year_last"), F.col("year_prev")))
+                .groupBy("sector", last, "brand").agg(_sum().alias("spend")))
+        # Advertisers of like size form a block, so a sector's long tail isn't ranked in one task.
+        size = (-F.floor(F.log2(F.greatest(F.col("spend").cast("double"), F.lit(1.0))) * 4)).alias("size")
+        ranked = block_sequence(self._keep(sums.select("*", size), "advertiser-years"), ["sector", "is_last"], ["size"],
+                                [F.desc("spend"), F.asc("brand")], "rank")
+        moves = ranked.groupBy("sector", "brand").agg(*[
+            F.max(F.when(F.col("is_last") == is_last, F.col(c))).alias(f"{c}_{name}")
+            for name, is_last in (("last", True), ("prev", False)) for c in ("spend", "rank")])
+        totals = self.total_by_year
+        for name in ("last", "prev"):
+            pair = pair.join(totals.select("sector", F.col("year").alias(f"year_{name}"), F.col("total").alias(f"total_{name}")),
+                             ["sector", f"year_{name}"], "left")
+        now, before = F.coalesce("spend_last", _zero()), F.coalesce("spend_prev", _zero())
+        status = (F.when(F.col("rank_prev").isNull(), "new").when(F.col("rank_last").isNull(), "left").otherwise("stayed"))
+        return moves.join(pair, "sector").select(
+            "sector", "brand", status.alias("status"), now.alias("spend_last"), before.alias("spend_prev"),
+            _growth(now, before).alias("growth_pct"), _pct(now, F.col("total_last")).alias("sos_last"),
+            _pct(before, F.col("total_prev")).alias("sos_prev"), "rank_last", "rank_prev")
+
     @cached_property
     def media_latest_totals(self) -> DataFrame:
         """Each known medium's latest-year spend per sector, over all its rows."""

@@ -13,6 +13,11 @@ import os
 import unicodedata
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+#: A scan with at least this many splits (some 4 GB at Spark's default split size) is parallel enough as it is.
+SMALL_SCAN_SPLITS = 32
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,26 +26,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
+    """Round-robin a small scan that yields fewer splits than the cluster has cores.
 
     A small table stored as one Parquet row group is read by a single task,
-    and every row-wise parse after it then runs on one core.  Large inputs
-    already scan into many splits and pass through unchanged, so this costs a
-    shuffle only where the data is small.
+    and every row-wise parse after it then runs on one core.  A scan of
+    ``SMALL_SCAN_SPLITS`` splits or more passes through unchanged, however many
+    cores there are, so only small tables are ever shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, SMALL_SCAN_SPLITS):
         return df.repartition(cores)
     return df
 
 
 def read_spend_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read spend rows exported as CSV with a header line.
+    """Read spend rows exported as CSV with a header line, a file or a folder of files with the same header.
 
     Every column is read as text; the spend conform step parses amounts and the
-    year and month numbers itself, so a bad cell never fails the read.
+    year and month numbers itself, so a bad cell never fails the read.  Header
+    names are trimmed and empty cells are null.
     """
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    cells = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    cells = cells.toDF(*[c.strip() for c in cells.columns])
+    return cells.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in cells.columns])
 
 
 def _fold_header(name: str) -> str:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
 
 from adrecon.plans import commentary as C
-from adrecon.plans.review import SpendReview, conform_spend
+from adrecon.plans.review import SpendReview, conform_spend, select_segments
 
 SCHEMA = ("secteur string, sous_secteur string, anp int, moisp int, media string, supportp string, "
           "marque string, tarif string")
@@ -112,3 +113,50 @@ def test_unusable_reply_falls_back(spark, rv):
                                     "received_at timestamp, http_status int, reply_text string")
     got = {r.section: (r.source, r.text) for r in C.merge_replies(rv, replies).collect()}
     assert got["slide2_headline"] == ("fallback", "2025: 10.0 M MAD (+150.0% vs 2023), (N/A vs N-1)")
+
+
+def test_outline_and_chart_numbers(rv):
+    outline = [(r.position, r.section, r.title) for r in C.outline(rv).orderBy("position").collect()]
+    assert outline == [
+        (1, "cover", "Media Review\nBOISSONS\n| 2023 – 2025"), (2, "overview", "Investissements média — BOISSONS"),
+        (3, "advertisers", "Investissement média par annonceur — BOISSONS"),
+        (4, "TV", "Investissements média TV — BOISSONS"), (5, "RD", "Investissements média Radio — BOISSONS")]
+    charts = {(r.chart, r.series, r.category): r.value for r in C.chart_data(rv).collect()}
+    assert charts["annual", "Total", "2023"] == 4.0 and charts["annual", "Total", "2025"] == 10.0
+    assert charts["media_share", "TV", "2025"] == 0.8 and charts["media_share", "RD", "2023"] == 0.0
+    assert charts["seasonality", "2025", "Mar"] == 7.9
+    assert charts["support_TV", "TV", "Autres"] == 0.1 and charts["top_TV", "TV", "A"] == 6.0
+
+
+def test_advertiser_moves(rv):
+    got = {r.brand: tuple(r)[2:] for r in rv.advertiser_moves.collect()}
+    million = lambda n: Decimal(n) * 1_000_000
+    assert got == {
+        "A": ("stayed", million(6), million(4), pytest.approx(50.0), pytest.approx(60.0), pytest.approx(100.0), 1, 1),
+        "B": ("new", million(2), 0, None, pytest.approx(20.0), 0.0, 2, None),
+        "C": ("new", 0, 0, None, 0.0, 0.0, 3, None)}
+
+
+def test_advertiser_ranks_equal_a_plain_ranking(spark):
+    # Made-up amounts over many magnitudes, with ties and negative sums.
+    amounts = [0, -5, 1, 1, 2, 999, 1000, 1000, 1001, 1_000_000, 64, 64, 63.99]
+    rows = [("S", "x", 2024 + i % 2, 1, "TV", "2M", f"b{i // 2:02}", str(a)) for i, a in enumerate(amounts * 2)]
+    moves = SpendReview(conform_spend(spark.createDataFrame(rows, SCHEMA))).advertiser_moves.collect()
+    for name in ("last", "prev"):
+        there = [r for r in moves if r[f"rank_{name}"]]
+        by_rank = sorted(there, key=lambda r: r[f"rank_{name}"])
+        assert by_rank == sorted(there, key=lambda r: (-r[f"spend_{name}"], r.brand))
+        assert [r[f"rank_{name}"] for r in by_rank] == list(range(1, len(there) + 1))
+
+
+def test_selections_are_reviewed_apart(spark):
+    # Made-up spend of two sub-sectors, reviewed whole, in part, and in both orders of the label.
+    rows = [("S", " x", 2024, 1, "TV", "2M", "A", "1000000"), ("S", "y", 2025, 1, "TV", "2M", "B", "3000000"),
+            ("S ", "x", 2025, 2, "TV", "2M", "A", "2000000"), ("S", "z", 2025, 2, "TV", "2M", "C", "4000000"),
+            ("T", "x", 2025, 2, "TV", "2M", "D", "9000000")]
+    wanted = spark.createDataFrame([("S", "S"), ("S", "x"), ("S", "x + y"), ("S", "y + x"), ("S", "none"), ("S", "x")],
+                                   "secteur string, segment_label string")
+    review = SpendReview(select_segments(conform_spend(spark.createDataFrame(rows, SCHEMA)), wanted))
+    got = {tuple(json.loads(r.sector)): (r.total_last, r.total_prev) for r in review.segment_kpis.collect()}
+    assert got == {("S", "S"): (9_000_000, 1_000_000), ("S", "x"): (2_000_000, 1_000_000),
+                   ("S", "x + y"): (5_000_000, 1_000_000), ("S", "y + x"): (5_000_000, 1_000_000)}
