@@ -19,6 +19,9 @@ from adrecon.session import materialize
 #: Characters that the second step compares.
 PREFIX_CHARS = 128
 
+#: A group of copies is large if it holds over this part of all rows.  So there are at most this many large groups.
+LARGE_GROUPS = 100_000
+
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      carry: Mapping[str, Column] | None = None, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
@@ -51,9 +54,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # With a longer list, moving texts to it would cost more than a digest of each.
     row = materialize(spark, row.select("id", "carried", content.alias("content")), "contents")
 
-    groups = row.groupBy("content").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")) \
-        .where("group_size > 1").withColumnRenamed("content", "group_content")
-    joined = row.join(groups, row["content"] == groups["group_content"], "left")
+    groups = materialize(spark, row.groupBy("content").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+                         .where("group_size > 1"), "groups-of-copies")
+    # The rows of a large group stay where they are instead of meeting in one task.
+    is_large = F.col("group_size") > row.count() / LARGE_GROUPS
+    large = F.broadcast(groups.where(is_large))
+    joined = row.join(large, "content").unionByName(
+        row.join(large, "content", "left_anti").join(groups.where(~is_large), "content", "left"))
     size = F.coalesce("group_size", F.lit(1).cast("long"))
     keep = F.when(size > 1, F.col("keep_id")).otherwise(F.col("id"))
     return joined.select(

@@ -69,3 +69,12 @@ def test_shards_are_contiguous_even_and_gapless(spark):
     target = sum(sizes.values()) / 8
     assert all(abs(s - target) <= 0.03 * target for s in sizes.values())
     assert len({r["shard"] for r in found if r["doc_id"] in (9001, 9002)}) == 1
+
+
+def test_groups_large_or_not_get_the_same_decisions(spark, monkeypatch):
+    _, docs = _docs(spark)
+    decisions = []
+    for most in (1, 4, 100_000):  # no group, only the largest one, and every group counts as large
+        monkeypatch.setattr("adrecon.llm.exact_dedup.LARGE_GROUPS", most)
+        decisions.append(sorted(map(tuple, exact_duplicates(docs).collect()), key=repr))
+    assert decisions[0] == decisions[1] == decisions[2]
