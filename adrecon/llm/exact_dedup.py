@@ -37,7 +37,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     length, head = F.octet_length(text), F.xxhash64(F.substring(text, 1, prefix_chars))
 
     outline = materialize(spark, docs.select(length.alias("length"), head.alias("head")), "outlines")
-    lengths = outline.groupBy("length").count().where("count > 1").select("length")
+    lengths, _ = written(spark, outline.groupBy("length").count().where("count > 1").select("length"), "repeated-lengths")
     heads = outline.join(lengths, "length", "left_semi") \
         .groupBy("length", "head").count().where("count > 1") \
         .select(F.col("length").alias("same_length"), F.col("head").alias("same_head"))
