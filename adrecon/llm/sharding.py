@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adrecon.llm.tables import written
 from adrecon.session import materialize
 
 #: A group of equal texts stays in one shard if it has at most this share of a shard's target size.
@@ -55,9 +56,15 @@ def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     groups = placed.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("group_at"),
                                           F.sum("size").alias("group_bytes"), F.max("all_bytes").alias("total"))
     small = F.col("group_bytes") <= whole_group_share * F.col("total") / shards
-    starts = groups.where((F.col("n") > 1) & small).select("digest", "group_at")
+    groups = materialize(spark, groups.select("digest", "group_at", "n", small.alias("small")).where("n > 1 or not small"),
+                         "shard-groups")
+    starts = groups.where("small").select("digest", "group_at")
+    # Few groups can be large, and their rows are cut where they lie, so they needn't meet in one task.
+    large, _ = written(spark, groups.where("not small").select("digest"), "large-groups")
+    placed = placed.join(large, "digest", "left_semi").withColumn("group_at", F.lit(None).cast("long")).unionByName(
+        placed.join(large, "digest", "left_anti").join(starts, "digest", "left"))
     at = F.coalesce("group_at", "at")
-    numbered = placed.join(starts, "digest", "left").select(
+    numbered = placed.select(
         "id", "size", "crc", "row", F.floor(at * shards / F.col("all_bytes")).cast("int").alias("shard"))
     numbered = materialize(spark, numbered, "shards")
     first = numbered.groupBy("shard").agg(F.min("row").alias("first_row"))
