@@ -60,7 +60,12 @@ def _draw(seed: Column, number) -> Column:
 
 
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The entity's replacement: same kind, length and punctuation, other characters."""
+    """The entity's replacement: same kind, length and punctuation, other characters.
+
+    A family name gets the same replacement with and without a first name
+    before it.  Every eighth attempt adds a character, so that formats with few
+    possible values don't run out of them.
+    """
     kind = _kind(entity)
     seed = F.sha2(F.concat_ws("|", F.lit(key), kind, attempt.cast("string"), F.lower(entity)), 256)
 
@@ -72,21 +77,29 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
         return F.when(c.rlike(r"^\d$"), F.when(i == 0, draw % 9 + 1).otherwise(draw % 10).cast("string")) \
             .when(c.rlike(r"^\p{Lu}$"), F.upper(letter)).when(c.rlike(r"^\p{L}$"), letter).otherwise(c)
 
+    def added(alphabet: str) -> Column:
+        return F.substring(F.translate(seed, "0123456789abcdef", alphabet), F.lit(1), F.floor(attempt / 8).cast("int"))
+
     same_format = F.array_join(F.transform(F.split(entity, ""), other), "")
     # The top-level domain stays, and so does a phone number's country code.
     domain_end = F.regexp_extract(entity, r"\.[A-Za-z]{2,}$", 0)
-    email = F.concat(F.left(same_format, F.length(entity) - F.length(domain_end)), domain_end)
+    email = F.concat(added("abcdefghijklmnop"), F.left(same_format, F.length(entity) - F.length(domain_end)), domain_end)
     country = F.regexp_extract(entity, r"^\+\d{1,3}(?=\D)", 0)
-    phone = F.concat(country, F.right(same_format, F.length(entity) - F.length(country)))
+    phone = F.concat(country, F.right(same_format, F.length(entity) - F.length(country)), added("0123456789012345"))
     octets = F.concat_ws(".", *[(_draw(seed, n) % (223 if n == 0 else 254) + 1).cast("string") for n in range(4)])
 
     title = F.regexp_extract(entity, r"^\S+ ", 0)
     has_first = F.size(F.split(entity, " ")) > 2
+    # Only the first name changes with the attempt where there is one, and later attempts join more of them.
+    family = F.sha2(F.concat_ws("|", F.lit(key), F.lit("family"), F.when(has_first, 0).otherwise(attempt).cast("string"),
+                                F.lower(F.regexp_extract(entity, r"\S+$", 0))), 256)
     by_script = []
-    for script in ("cyrillic", "latin"):
-        first = F.when(entity.rlike(_FEMALE), _pick(FIRST_NAMES["f", script], _draw(seed, 0))) \
-            .otherwise(_pick(FIRST_NAMES["m", script], _draw(seed, 0)))
-        last = F.initcap(F.concat(*[_pick(SYLLABLES[script], _draw(seed, n)) for n in range(1, 6)]))
+    for script, alphabet in (("cyrillic", "абвгдежиклмнопрс"), ("latin", "abcdefghijklmnop")):
+        firsts = [F.when(entity.rlike(_FEMALE), _pick(FIRST_NAMES["f", script], _draw(seed, n)))
+                  .otherwise(_pick(FIRST_NAMES["m", script], _draw(seed, n))) for n in range(4)]
+        first = F.concat(F.array_join(F.slice(F.array(*firsts), F.lit(1), F.least(attempt + 1, F.lit(4))), "-"), added(alphabet))
+        last = F.initcap(F.concat(*[_pick(SYLLABLES[script], _draw(family, n)) for n in range(1, 6)],
+                                  F.when(has_first, "").otherwise(added(alphabet))))
         by_script.append(F.concat(title, F.when(has_first, F.concat(first, F.lit(" "))).otherwise(""), last))
     name = F.when(entity.rlike(r"\p{IsCyrillic}"), by_script[0]).otherwise(by_script[1])
     return F.when(kind == "email", email).when(kind == "phone", phone).when(kind == "ip", octets) \

@@ -52,3 +52,15 @@ def test_different_entities_stay_different(spark):
             assert mails.setdefault(old.rstrip(","), new.rstrip(",")) == new.rstrip(",")
     assert len(set(mails.values())) == len(mails) == 17 and not set(mails) & set(mails.values())
     assert len({re.findall(r"\d+\.\d+\.\d+\.\d+", t)[0] for t in found.values()}) == 2000
+
+
+def test_crowded_formats_and_family_names(spark):
+    # There are only 676 addresses of this form and all are taken, so surrogates must grow.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = [(i, f"{a}@{b}.io") for i, (a, b) in enumerate((a, b) for a in letters for b in letters)]
+    people = [f"Mr {first} Roe" for first in ("Jim", "Tom", "Sam", "Ned", "Ian", "Bob", "Ben", "Max", "Tim", "Rob", "Jon", "Ray", "Guy", "Roy")]
+    rows += [(1000 + i, name) for i, name in enumerate([*people, "Mr Roe"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in replace_private_data(docs, "k").collect()}
+    assert len(set(found.values())) == len(rows) and not set(found.values()) & {t for _, t in rows}
+    assert len({found[i].split()[-1] for i in range(1000, 1015)}) == 1
