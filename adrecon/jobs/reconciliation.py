@@ -295,7 +295,7 @@ def report_write(spark: SparkSession, folder: str, layout: str = "A") -> DataFra
 def client_delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per client, channel and month: counts of each delivery outcome in the layout B report."""
     r = reconciliation(spark, folder, "B")
-    rows = r.report.join(r.resolved_clients, "client", "left_semi").where(F.col("channel_key").isNotNull())
+    rows = r.report_rows.join(r.resolved_clients, "client", "left_semi").where(F.col("channel_key").isNotNull())
     c = F.col("comment")
     aired = F.col("row_id").isNotNull()
 

@@ -24,6 +24,11 @@ def review(spark: SparkSession, folder: str) -> SpendReview:
     return SpendReview(spend(spark, folder), persist=True)
 
 
+def single(spark: SparkSession, folder: str) -> SpendReview:
+    """A review for one table that needs a pass or two over the spend rows, without a stored base."""
+    return SpendReview(spend(spark, folder))
+
+
 def spend_conform(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed spend rows, written as a table and read back."""
     return materialize(spark, spend(spark, folder), "spend")
@@ -42,11 +47,11 @@ def segment_rows(spark: SparkSession, folder: str, sector: str = "",
 
 
 def review_years(spark: SparkSession, folder: str) -> DataFrame:
-    return review(spark, folder).review_years
+    return single(spark, folder).review_years
 
 
 def total_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return review(spark, folder).total_by_year
+    return single(spark, folder).total_by_year
 
 
 def year_media_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +59,7 @@ def year_media_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seasonality(spark: SparkSession, folder: str) -> DataFrame:
-    return review(spark, folder).seasonality
+    return single(spark, folder).seasonality
 
 
 def media_year_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +67,7 @@ def media_year_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def medias_present(spark: SparkSession, folder: str) -> DataFrame:
-    return review(spark, folder).medias_present
+    return single(spark, folder).medias_present
 
 
 def media_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +79,7 @@ def media_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_advertisers_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return review(spark, folder).top_advertisers_by_year
+    return single(spark, folder).top_advertisers_by_year
 
 
 def top_advertisers_media(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +103,7 @@ def peak_and_dominant(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def peak_months(spark: SparkSession, folder: str) -> DataFrame:
-    return review(spark, folder).peak_months
+    return single(spark, folder).peak_months
 
 
 def segment_kpis(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,7 +141,8 @@ def _clean_reply(text: Column) -> Column:
 
 def merge_replies(review: SpendReview, replies: DataFrame) -> DataFrame:
     """Each sector's section texts from its latest usable writer reply, else the rule-based text."""
-    keys = briefs(review).select("sector", F.explode("section_keys").alias("section"))
+    keys = review.segment_kpis.select("sector", F.explode(F.array(*[F.lit(s) for s in HEAD_SECTIONS])).alias("section")) \
+        .unionByName(review.media_kpis.select("sector", _media_section(F.col("media")).alias("section")))
     rule = review_commentary(review).unionByName(media_commentary(review).drop("media"))
     w = Window.partitionBy("secteur").orderBy(F.desc("received_at"), F.desc("reply_id"))
     latest = (replies.where(F.col("secteur") == F.col("segment_label"))

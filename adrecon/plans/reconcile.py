@@ -252,7 +252,7 @@ class Reconciliation:
 
     @cached_property
     def report_rows(self) -> DataFrame:
-        """Report rows before numbering, with the keys that order them."""
+        """Report rows before numbering, with the keys that order them; written, as numbering reads them twice."""
         b = self.layout.name == "B"
         month = F.col("n_mois") if b else F.lit(None).cast("int")
         year = F.col("annee") if b else F.lit(None).cast("int")
@@ -280,7 +280,7 @@ class Reconciliation:
             "client", F.lit(None).cast("bigint").alias("row_id"), "slot_id", "date", "channel_key",
             F.col("_display").alias("channel"), F.lit(None).cast("int").alias("air_minute"), "plan_minute",
             "plan_code", "comment", "month", "year", F.lit(1).alias("_part"))
-        return aired.unionByName(missed).unionByName(passthrough)
+        return self._keep(aired.unionByName(missed).unionByName(passthrough), "report-rows")
 
     @cached_property
     def report(self) -> DataFrame:

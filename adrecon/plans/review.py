@@ -142,21 +142,22 @@ BASE_KEYS = ["sector", "year", "month", "media", "support", "brand"]
 class SpendReview:
     """Review tables of every sector of a conformed spend DataFrame.
 
-    Every table derives from one base aggregate: spend summed per sector,
-    year, month, medium, support and brand, with the largest single row
-    (``max_spend``, for "any row above 0" rules).  It is far smaller than the
-    rows, and with ``persist`` it is written once so the many review tables
-    read it instead of re-parsing every spend row.
+    With ``persist`` the tables derive from one base aggregate, written once:
+    spend summed per sector, year, month, medium, support and brand, with the
+    largest single row (``max_spend``, for "any row above 0" rules).  Tables
+    that others build on are written once, too.  Without it every table
+    aggregates the spend rows directly, which suits a single table.
     """
 
     def __init__(self, spend: DataFrame, cfg: ReviewConfig = REVIEW, persist: bool = False):
         self.cfg = cfg
-        rows = spend.where(F.col("sector").isNotNull() & (F.col("sector") != ""))
-        base = rows.groupBy(*BASE_KEYS).agg(
-            F.sum("spend").cast(SPEND).alias("spend"), F.max("spend").alias("max_spend"),
-            F.count(F.lit(1)).alias("n_rows"))
         self.persist = persist
-        self.rows = self._keep(base, "spend-base")
+        rows = spend.where(F.col("sector").isNotNull() & (F.col("sector") != ""))
+        if persist:
+            base = rows.groupBy(*BASE_KEYS).agg(F.sum("spend").cast(SPEND).alias("spend"), F.max("spend").alias("max_spend"))
+            self.rows = self._keep(base, "spend-base")
+        else:
+            self.rows = rows.select(*BASE_KEYS, "spend", F.col("spend").alias("max_spend"))
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write a table every review table reads, so later joins see its real (small) size."""
@@ -225,8 +226,8 @@ class SpendReview:
         spine = yrs.select("sector", "year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
         cells = (self.rows.where(F.col("year").isNotNull() & F.col("month").between(1, 12))
                  .groupBy("sector", "year", "month").agg(_sum().alias("spend")))
-        return spine.join(cells, ["sector", "year", "month"], "left").select(
-            "sector", "year", "month", F.coalesce("spend", _zero()).alias("spend"))
+        return self._keep(spine.join(cells, ["sector", "year", "month"], "left").select(
+            "sector", "year", "month", F.coalesce("spend", _zero()).alias("spend")), "seasonality")
 
     @cached_property
     def media_year_totals(self) -> DataFrame:
@@ -241,7 +242,7 @@ class SpendReview:
         positive = F.collect_set(F.when((F.col("max_spend") > 0) & F.col("media").isin(*self.known), F.col("media")))
         got = self.rows.groupBy("sector").agg(positive.alias("_got"))
         ordered = F.filter(F.array(*[F.lit(m) for m in self.known]), lambda m: F.array_contains("_got", m))
-        return got.select("sector", ordered.alias("medias"))
+        return self._keep(got.select("sector", ordered.alias("medias")), "medias-present")
 
     @cached_property
     def media_mix(self) -> DataFrame:
@@ -249,8 +250,8 @@ class SpendReview:
         cells = self.year_media_matrix.join(last, ["sector", "year"])
         w = Window.partitionBy("sector")
         with_total = cells.withColumn("_total", F.sum("spend").over(w))
-        return with_total.where((F.col("spend") > 0) & (F.col("_total") != 0)).select(
-            "sector", "year", "media", "spend", _pct(F.col("spend"), F.col("_total")).alias("share_pct"))
+        return self._keep(with_total.where((F.col("spend") > 0) & (F.col("_total") != 0)).select(
+            "sector", "year", "media", "spend", _pct(F.col("spend"), F.col("_total")).alias("share_pct")), "media-mix")
 
     @cached_property
     def media_share_by_year(self) -> DataFrame:
@@ -274,14 +275,14 @@ class SpendReview:
     @cached_property
     def top_advertisers_by_year(self) -> DataFrame:
         rows = self.rows.where(F.col("year").isNotNull())
-        return self._top(rows, ["sector", "year"], self.cfg.top_n).select(
-            "sector", "year", "rank", "brand", "spend")
+        return self._keep(self._top(rows, ["sector", "year"], self.cfg.top_n).select(
+            "sector", "year", "rank", "brand", "spend"), "top-advertisers-by-year")
 
     @cached_property
     def top_advertisers_media(self) -> DataFrame:
         rows = self.latest_rows.where(F.col("media").isin(*self.known))
-        return self._top(rows, ["sector", "media", "year"], self.cfg.top_n).select(
-            "sector", "media", "year", "rank", "brand", "spend")
+        return self._keep(self._top(rows, ["sector", "media", "year"], self.cfg.top_n).select(
+            "sector", "media", "year", "rank", "brand", "spend"), "top-advertisers-media")
 
     @cached_property
     def share_of_spend(self) -> DataFrame:
@@ -348,8 +349,8 @@ class SpendReview:
         autres = others.join(n_main, ["sector", "media"], "left").select(
             "sector", "media", (F.coalesce("_n", F.lit(0)) + 1).cast("int").alias("position"),
             F.lit("Autres").alias("support"), "spend", _pct(F.col("spend"), F.col("_total")).alias("share_pct"))
-        return kept.select("sector", "media", F.col("position").cast("int"), "support", "spend", "share_pct") \
-            .unionByName(autres)
+        main = kept.select("sector", "media", F.col("position").cast("int"), "support", "spend", "share_pct")
+        return self._keep(main.unionByName(autres), "support-split")
 
     # ---- headline figures ----------------------------------------------
     @cached_property
@@ -399,12 +400,12 @@ class SpendReview:
         tl = F.coalesce("total_last", _zero())
         tp = F.coalesce("total_prev", _zero())
         tp2 = F.coalesce("total_prev2", _zero())
-        return out.select(
+        return self._keep(out.select(
             "sector", "year_last", tl.alias("total_last"), tp.alias("total_prev"), tp2.alias("total_prev2"),
             _growth(tl, tp).alias("evol_vs_prev"), _growth(tl, tp2).alias("evol_vs_prev2"),
             "top1_brand", "top1_spend", F.coalesce("top1_sos", F.lit(0.0)).alias("top1_sos"),
             F.when(F.col("_n") >= 2, F.col("_top3")).alias("top3_sos"),
-        )
+        ), "segment-kpis")
 
     @cached_property
     def media_kpis(self) -> DataFrame:
@@ -422,10 +423,10 @@ class SpendReview:
         out = (last.join(prev, ["sector", "media"], "left").join(sup, ["sector", "media"], "left")
                .join(lead, ["sector", "media"], "left"))
         mp = F.coalesce("media_prev", _zero())
-        return out.select(
+        return self._keep(out.select(
             "sector", "media", "media_last", mp.alias("media_prev"), _growth(F.col("media_last"), mp).alias("media_evol"),
             "top_support", _pct(F.col("_sup_spend"), F.col("media_last")).alias("top_support_pct"),
-            "top1_brand", "top1_sos")
+            "top1_brand", "top1_sos"), "media-kpis")
 
     @cached_property
     def chart_ceiling(self) -> DataFrame:
