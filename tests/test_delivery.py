@@ -99,3 +99,16 @@ def test_restatements(spark, folder):
     got = D.report_restatements(spark, folder).collect()
     assert {(r.client, r.kind, r.entry_id): r.change for r in got} == want and len(got) == len(want)
     assert D.report_restatements(spark, folder, dt.date(2100, 1, 1)).count() == 0
+
+
+def test_client_summary_counts_every_outcome_of_the_report(spark, folder, reports):
+    columns = {"Décalage": "shifted", "Non diffusé": "not_aired", "Compensation": "make_good",
+               "Compensation (loin)": "make_good_far", "Passage supplémentaire": "extra"}
+    want = Counter()
+    for r in reports["B"]:
+        outcome = columns.get(r["comment"]) or ("on_time" if r["slot_id"] is not None else None)
+        if outcome:
+            want[r["client"], r["channel_key"], r["date"].replace(day=1), outcome] += 1
+    rows = R.client_delivery_summary(spark, folder).collect()
+    got = Counter({(r["client"], r["channel_key"], r["month"], c): r[c] for r in rows for c in ("on_time", *columns.values()) if r[c]})
+    assert want and got == want
