@@ -28,11 +28,24 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe"}
-_AROUND = {"nav", "aside", "form", "footer", "menu", "dialog", "button", "select", "svg", "head"}
+_AROUND = {"nav", "aside", "form", "footer", "menu", "dialog", "button", "select", "svg"}
 _VOID = {"br", "hr", "img", "input", "meta", "link", "wbr", "source", "track", "embed", "area", "base", "col"}
 _BLOCK = {"p", "div", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "tr", "td", "th", "caption",
           "thead", "tbody", "tfoot", "section", "article", "main", "header", "blockquote", "pre", "figure", "figcaption", "address",
-          "hr", "body", "html", "details", "summary", "fieldset", "center", *_AROUND}
+          "hr", "body", "html", "details", "summary", "fieldset", "center", "head", *_AROUND}
+
+_CELLS = {"td", "th", "caption"}
+_ROWS = {"tr", *_CELLS}
+#: Elements without an end tag of their own: which of them a start tag ends, and what they can't reach beyond.
+_ENDS = {
+    "li": ({"li"}, _BLOCK - {"li", "address", "div", "p"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, _BLOCK - {"dt", "dd", "address", "div", "p"})),
+    **dict.fromkeys(("td", "th"), (_CELLS, {"table"})), "tr": (_ROWS, {"table"}),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", *_ROWS}, {"table"})),
+}
+_TABLE_PARTS = {"table", "thead", "tbody", "tfoot", *_ROWS}
+_NOT_P = _BLOCK - {"p"}
+_BLOCK_OR_PAGE = {"", *_BLOCK}
 
 #: Words in a class, id or role that mark an element as something other than the article.
 _AROUND_NAMES = {
@@ -43,20 +56,38 @@ _AROUND_NAMES = {
     "complementary", "contentinfo", "search",
 }
 
-ARTICLE, OPEN, AROUND = "article", "open", "around"
+#: With one of these a class tells of the page's state, as in "no-sidebar" and "comments-open", not what the element is.
+_STATES = {"no", "not", "has", "have", "with", "without", "open", "opened", "closed", "enabled", "disabled"}
+
+ARTICLE, MAIN, OPEN, AROUND = "article", "main", "open", "around"
 
 
 def page_blocks(html: str | None) -> list[tuple[str, str]]:
     """The page's blocks in order, each as article text, open text (markup doesn't tell) or what lies around it."""
-    blocks: list[tuple[str, str]] = []
+    blocks: list[tuple[str, tuple[int, ...], str]] = []
     pieces: list[str] = []
-    html, at, article, main, around, depth = html or "", 0, 0, 0, "", 0
+    html, at = html or "", 0
+    # Open elements: name, kind of their text, and the numbers of the elements around the article that they lie in.
+    elements: list[tuple[str, str, tuple[int, ...]]] = [("", OPEN, ())]
+    marks: list[str] = []
+    titled: set[int] = set()
 
     def close_block() -> None:
         text = " ".join("".join(pieces).split())
         pieces.clear()
         if text:
-            blocks.append((AROUND if around else ARTICLE if article else "main" if main else OPEN, text))
+            blocks.append((*elements[-1][1:], text))
+
+    def end(names: set[str], beyond: set[str]) -> None:
+        """End the outermost open element of these names, and all in it, without leaving one of ``beyond``."""
+        found = 0
+        for i in range(len(elements) - 1, 0, -1):
+            if elements[i][0] in names:
+                found = i
+            elif elements[i][0] in beyond:
+                break
+        if found:
+            del elements[found:]
 
     while tag := _TAG.search(html, at):
         if tag.start() > at:
@@ -66,43 +97,91 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
             continue
         closing, name = bool(tag[1]), tag[2].lower()
         if name in _RAW and not closing:
-            end = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            ending = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
+            at = ending.end() if ending else len(html)
             continue
-        if name in _BLOCK:
+        marked = not closing and (name in _AROUND or name == "header" and elements[-1][1] != ARTICLE or _marked_around(name, tag[3]))
+        if name in _BLOCK or marked:
             close_block()
         elif name == "br":
             pieces.append(" ")
+        if closing:
+            beyond = {"table"} if name in _TABLE_PARTS else {"ul", "ol", "table", *_CELLS} if name == "li" else \
+                {"table", *_CELLS} if name in _BLOCK else _BLOCK
+            for i in range(len(elements) - 1, 0, -1):
+                if elements[i][0] == name:
+                    if elements[-1][1:] != elements[i - 1][1:]:
+                        close_block()
+                    del elements[i:]
+                    break
+                if elements[i][0] in beyond:
+                    break
+            continue
+        if name in _ENDS:
+            end(*_ENDS[name])
+        if name in _BLOCK:
+            end({"p"}, _NOT_P)
+        elif not marked and elements[-1][0] in _BLOCK_OR_PAGE:
+            continue  # inline elements count only if they are marked or inside such a one
         if name in _VOID or tag[3].endswith("/"):
             continue
-        if around:
-            if name == around:
-                depth += -1 if closing else 1
-                around = around if depth else ""
-            elif around == "p" and name in _BLOCK:
-                around = ""  # a paragraph ends where the next block begins
-            if around or closing:
-                continue
-        if not closing and (name in _AROUND or name == "header" and not article or _marked_around(name, tag[3])):
-            close_block()
-            around, depth = name, 1
+        _, kind, around = elements[-1]
+        if marked:
+            around = (*around, len(marks))
+            marks.append(name if name in _AROUND or name == "header" else "named")
         elif name == "article":
-            article = max(0, article + (-1 if closing else 1))
+            kind = ARTICLE
         elif name == "main":
-            main = max(0, main + (-1 if closing else 1))
+            # The standard allows it in none of the elements around an article, so those lack their end tags or wrap the page.
+            kind, around = (kind, around) if kind == ARTICLE else (MAIN, ())
+        elif name == "h1":
+            titled.update(around)
+        elements.append((name, kind, around))
     pieces.append(unescape(html[at:]))
     close_block()
+    return _settle(blocks, marks, titled)
+
+
+def _settle(blocks: list[tuple[str, tuple[int, ...], str]], marks: list[str], titled: set[int]) -> list[tuple[str, str]]:
+    """Tell the article from the rest, now that the whole page is known.
+
+    ``marks`` has the elements around the article, a tag or "named" for each,
+    and ``titled`` those of them with a heading of the first rank inside.
+    """
+    size = lambda chosen: sum(text.count(" ") + 1 for *_, text in chosen)
+    if any(around for _, around, _ in blocks):
+        inside = [0] * len(marks)
+        for _, around, text in blocks:
+            for i in around:
+                inside[i] += text.count(" ") + 1
+        half = size(blocks) / 2
+        for i, mark in enumerate(marks):
+            # A form or named element with most of the page inside is wrapped about the page, not placed around the article.
+            if inside[i] > half and (mark == "form" or mark == "named" and (i in titled or all(around for _, around, _ in blocks))):
+                blocks = [(kind, tuple(a for a in around if a != i), text) for kind, around, text in blocks]
+    plain = {kind for kind, around, _ in blocks if not around}
     # Without an article the main element is it.  Where there is either, the rest lies around it.
-    kinds = {kind for kind, _ in blocks}
-    text_kind = next((kind for kind in (ARTICLE, "main") if kind in kinds), None)
-    return [(ARTICLE if kind == text_kind else AROUND if text_kind else kind, text) for kind, text in blocks]
+    text_kind, depth = next((kind for kind in (ARTICLE, MAIN) if kind in plain), OPEN), 0
+    if text_kind == OPEN:
+        # An article inside another kind of element is the page's, unless it is a teaser beside a longer text.
+        inner = [b for b in blocks if b[0] == ARTICLE and (not plain or all(marks[a] in ("form", "named") for a in b[1]))]
+        if inner:
+            least = min(len(around) for _, around, _ in inner)
+            if size(b for b in inner if len(b[1]) == least) > size(b for b in blocks if not b[1]):
+                text_kind, depth = ARTICLE, least
+    shown = OPEN if text_kind == OPEN else ARTICLE
+    return [(shown if kind == text_kind and len(around) == depth else AROUND, text) for kind, around, text in blocks]
 
 
 def _marked_around(name: str, attributes: str) -> bool:
     if name in ("html", "body", "main", "article") or "=" not in attributes:
         return False
-    return any(word in _AROUND_NAMES for found in _NAMED.finditer(attributes)
-               for word in re.split(r"[^a-z0-9]+", (found[1] or found[2] or found[3] or "").lower()))
+    for found in _NAMED.finditer(attributes):
+        for given in (found[1] or found[2] or found[3] or "").lower().split():
+            words = set(re.split(r"[^a-z0-9]+", given))
+            if words & _AROUND_NAMES and not words & _STATES:
+                return True
+    return False
 
 
 def _suffixes(words: list[str]) -> list[int]:

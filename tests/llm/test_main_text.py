@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from adrecon.llm.main_text import extract_main_text
+from adrecon.llm.main_text import extract_main_text, main_text_of
 
 
 def test_marked_pages(spark):
@@ -30,3 +30,20 @@ def test_unmarked_pages_lose_what_their_host_repeats(spark):
     found = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
     assert found[99] == menu
     assert all(found[i] == f"Story {i} tells of things seen nowhere else, number {i}.\n\n{i} is how it goes on" for i in range(40))
+
+
+def test_articles_inside_elements_that_usually_lie_around_them():
+    article = "<article><h1>Title</h1><p>All of the text.</article>"
+    text = "Title\n\nAll of the text."
+    for page in (f"<form action='/x'><div class=menu>Home</div>{article}</form>", f"<div class='site no-sidebar'>{article}</div>",
+                 f"<div class='site sidebar'>{article}<div id=comments><article>Me too</article></div></div>",
+                 f"<ul><li class='share'>Share</ul>{article}", f"<nav>Home<main>{article}</main>",
+                 "<form><nav>Home</nav><h1>Title</h1><div>All of the text.</div></form>"):
+        assert main_text_of(page, set()) == text, page
+    assert main_text_of("<p>A story told at length.</p><div class=related><article>Teaser</article></div>", set()) == "A story told at length."
+
+
+def test_elements_without_end_tags_end_where_html_ends_them():
+    for page in ("<ul><li class=share>Share<li>one</ul>two", "<table><tr><td class=ad>Buy<td>one<tr><td class=ad>Buy</table>two",
+                 "<dl><dt class=ad>Buy<dd>one</dl>two", "<div><p class=ad>Buy<p>one</div>two", "<head><title>T</title><body>one<p>two"):
+        assert main_text_of(page, set()) == "one\n\ntwo", page
