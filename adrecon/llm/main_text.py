@@ -4,8 +4,8 @@ Markup settles most of a page: what lies in an article is its text, and menus,
 headers, footers, adverts and the like are not.  For the rest the pages of a
 host are compared.  Their word streams are put in suffix order by the first
 words of every suffix; suffixes that begin alike on different pages are a long
-repeated substring, and words that such substrings cover are boilerplate.  The
-unique runs between them stay.
+repeated substring, and words covered by substrings that a good part of the
+host's pages repeat are boilerplate.  The runs between them stay.
 """
 
 from __future__ import annotations
@@ -18,12 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrecon.llm.tables import BROADCAST_ROWS
+from adrecon.llm.tables import BROADCAST_ROWS, written
 from adrecon.session import materialize, ship_package
 
 #: Words that a repeated substring has at least; a shorter block counts as a whole.
 LEAST_WORDS = 8
 
+#: Boilerplate is on at least so many different pages of a host and on this share of them; quotations are on fewer.
+LEAST_PAGES = 3
+LEAST_SHARE = 0.25
+
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
@@ -191,6 +195,14 @@ def _suffixes(words: list[str]) -> list[int]:
     return [xxh64_intdigest(" ".join(words[i:i + LEAST_WORDS])) - 2**63 for i in range(max(1, len(words) - LEAST_WORDS + 1))]
 
 
+def _content(blocks: list[tuple[str, str]]) -> int:
+    """A hash of the page's own text: pages that differ only in what lies around it are copies of one."""
+    from xxhash import xxh64_intdigest
+
+    own = [text for kind, text in blocks if kind != AROUND] or [text for _, text in blocks]
+    return xxh64_intdigest("\n".join(own)) - 2**63
+
+
 def main_text_of(html: str | None, repeated: set[int]) -> str:
     """Article blocks, and open blocks without the words that repeated substrings cover."""
     kept = []
@@ -211,8 +223,9 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """One row per row of ``pages``: id, url and ``text``, its blocks with an empty line between them.
 
     A null page counts as empty and has an empty text.  Rows that repeat id,
-    url and page are one page, so they don't make each other boilerplate.
-    Pages without a url are compared with each other.
+    url and page are one page, and pages with the same text of their own count
+    as one, so they don't make each other boilerplate.  Pages without a url are
+    compared with each other.
     """
     spark = pages.sparkSession
     ship_package(spark)
@@ -220,25 +233,45 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"),
                         F.xxhash64(id_col, url_col, html_col).alias("page"))
 
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            found = [(host.as_py(), _content(blocks), int(any(kind == OPEN for kind, _ in blocks)))
+                     for host, html in zip(*rows.columns, strict=True) if (blocks := page_blocks(html.as_py()))]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], names=["host", "content", "open"])
+
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            found = [(host.as_py(), page.as_py(), suffix, kind == OPEN)
+            found = [(host.as_py(), page.as_py(), content, suffix, int(kind == OPEN))
                      for host, page, html in zip(*rows.columns, strict=True)
-                     for kind, text in page_blocks(html.as_py()) if kind != ARTICLE
+                     for blocks in [page_blocks(html.as_py())] for content in [_content(blocks)]
+                     for kind, text in blocks if kind != ARTICLE
                      for suffix in _suffixes(text.split(" "))]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)],
-                                                 names=["host", "page", "suffix", "open"])
-
-    streams = materialize(spark, rows.select("host", "page", "html").mapInArrow(
-        suffixes, "host string, page long, suffix long, open boolean"), "suffixes")
-    repeated = streams.groupBy("host", "suffix").agg(F.min("page").alias("first"), F.max("page").alias("last")) \
-        .where("first < last").select("host", "suffix")
-    covered = materialize(spark, streams.where("open").select("host", "page", "suffix").distinct()
-                          .join(repeated, ["host", "suffix"]).select("page", "suffix"), "repeated-suffixes")
-    by_page = covered.groupBy(F.col("page").alias("of_page")).agg(F.collect_list("suffix").alias("repeated"))
-    if covered.count() <= BROADCAST_ROWS:
-        by_page = F.broadcast(by_page)
+                                                 names=["host", "page", "content", "suffix", "open"])
+
+    # Only hosts with open text need comparing.  Their different pages are counted, all of them and those with open text.
+    least = lambda count: F.greatest(F.lit(LEAST_PAGES), F.ceil(count * F.lit(LEAST_SHARE)))
+    compared, n = written(spark, rows.select("host", "html").mapInArrow(outline, "host string, content long, open long")
+                          .groupBy("host", "content").agg(F.max("open").alias("open"))
+                          .groupBy("host").agg(F.count(F.lit(1)).alias("pages"), F.sum("open").alias("open_pages"))
+                          .where(f"open_pages > 0 and pages >= {LEAST_PAGES}")
+                          .select(F.col("host").alias("of_host"), least(F.col("pages")).alias("least"),
+                                  least(F.col("open_pages")).alias("least_open")), "compared-hosts")
+    on_host = F.col("host") == F.col("of_host")
+    by_page = None
+    if n:
+        streams = materialize(spark, rows.select("host", "page", "html").join(compared, on_host, "left_semi").mapInArrow(
+            suffixes, "host string, page long, content long, suffix long, open long"), "suffixes")
+        repeated = streams.groupBy("host", "suffix", "content").agg(F.max("open").alias("open")) \
+            .groupBy("host", "suffix").agg(F.count(F.lit(1)).alias("on"), F.sum("open").alias("on_open")) \
+            .join(compared, on_host).where("on_open > 0 and (`on` >= least or on_open >= least_open)").select("host", "suffix")
+        covered = materialize(spark, streams.where("open = 1").select("host", "page", "suffix").distinct()
+                              .join(repeated, ["host", "suffix"]).select("page", "suffix"), "repeated-suffixes")
+        by_page = covered.groupBy(F.col("page").alias("of_page")).agg(F.collect_list("suffix").alias("repeated"))
+        if covered.count() <= BROADCAST_ROWS:
+            by_page = F.broadcast(by_page)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -247,6 +280,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(texts, pa.string())],
                                              names=["id", "url", "text"])
 
-    joined = rows.join(by_page, rows["page"] == by_page["of_page"], "left").select("id", "url", "html", "repeated")
+    joined = rows.withColumn("repeated", F.lit(None).cast("array<long>")) if by_page is None else \
+        rows.join(by_page, rows["page"] == by_page["of_page"], "left")
+    joined = joined.select("id", "url", "html", "repeated")
     kind = rows.schema["id"].dataType.simpleString()
     return joined.mapInArrow(extract, f"id {kind}, url string, text string").withColumnsRenamed({"id": id_col, "url": url_col})

@@ -47,3 +47,19 @@ def test_elements_without_end_tags_end_where_html_ends_them():
     for page in ("<ul><li class=share>Share<li>one</ul>two", "<table><tr><td class=ad>Buy<td>one<tr><td class=ad>Buy</table>two",
                  "<dl><dt class=ad>Buy<dd>one</dl>two", "<div><p class=ad>Buy<p>one</div>two", "<head><title>T</title><body>one<p>two"):
         assert main_text_of(page, set()) == "one\n\ntwo", page
+
+
+def test_texts_that_few_pages_of_a_host_share_stay(spark):
+    menu = "Home News Sports Weather Contact About Jobs Help Press"
+    quote = "as the old song has it nobody knows where the river goes"
+    stories = {i: f"Story {i} tells of things seen nowhere else, number {i}." for i in range(40)}
+    stories |= {i: f"{stories[i]} {quote}" for i in range(4)}
+    rows = [(i, f"https://b.example/{i}", f"<div>{menu}</div><h2>Summary</h2><p>{text}</p>" if i < 6 else f"<div>{menu}</div><p>{text}</p>")
+            for i, text in stories.items()]
+    # One story at many addresses is one page.
+    rows += [(100 + i, f"https://b.example/0?from={i}", rows[0][2] + f"<nav>{i}</nav>") for i in range(60)]
+    rows += [(200 + i, f"https://d.example/{i}", f"<p>{stories[9]}</p>") for i in range(5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
+    assert all(found[i] == ("Summary\n\n" if i < 6 else "") + stories[i] for i in range(40))
+    assert all(found[100 + i] == found[0] for i in range(60)) and all(found[200 + i] == stories[9] for i in range(5))
