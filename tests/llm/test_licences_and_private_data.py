@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from adrecon.llm.licences import KNOWN_LICENCES, scan_licences
+from adrecon.llm.licences import KNOWN_LICENCES, scan_licences, whole_licences
 from adrecon.llm.private_data import replace_private_data
 
 
@@ -19,6 +19,24 @@ def test_licences_in_any_case_and_punctuation(spark):
     assert scan_licences(docs.limit(0)).count() == 0
 
 
+def test_whole_licences_in_usual_variants(spark):
+    text = {name: text for name, text in reversed(whole_licences())}
+    bsd = "Copyright (c) 2011, Some Firm Inc.\nAll rights reserved.\n\n" + text["BSD-3-Clause"]
+    bsd = bsd.replace("of the copyright holder nor", "of Some Firm Inc. nor").replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "SOME FIRM ''")
+    apache, gpl = text["Apache-2.0"], text["GPL-2.0"]
+    copies = [("Apache-2.0", apache), ("Apache-2.0", apache[:apache.index("END OF TERMS")]),
+              ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 Some Firm")), ("BSD-3-Clause", bsd),
+              ("BSD-3-Clause", "BSD 3-Clause License\n\n" + bsd.replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")),
+              ("GPL-2.0", gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")),
+              *[(name, " ".join(text[name].split(" "))) for name in ("BSD-2-Clause", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "MIT", "ISC")]]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate([*copies, ("", apache[:5000])])], "doc_id long, text string")
+    found = {(r["doc_id"], r["licence"]) for r in scan_licences(docs).where("whole_text").collect()}
+    assert found == {(i, name) for i, (name, _) in enumerate(copies)}
+    notices = ["Licensed under the Mozilla Public License 2.0.", "SPDX-License-Identifier: LGPL-2.1-or-later", "Released under the BSD 2-Clause License"]
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    assert {(r["doc_id"], r["licence"]) for r in scan_licences(docs).collect()} == {(0, "MPL-2.0"), (1, "LGPL-2.1"), (2, "BSD-2-Clause")}
+
+
 def test_surrogates(spark):
     mail, ip, card, phone = "jo.doe7@mail.example.com", "10.20.30.40", "4111222233334444", "+1 (017) 555-7713"
     secret = "2abc3ff2ca8fb1e4c565a0eb63815530a948bdde"
