@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 from adrecon.llm.tables import written
 from adrecon.session import materialize
 
+#: Titles that tell a name, those of women first.
+_WOMEN = "Mrs|Ms|Miss|Sra|Señora|Mme|Madame|Mlle|Mademoiselle|Frau|г-жа"
+_TITLE = rf"(?:{_WOMEN}|Mr|Dr|Dra|Prof|Professor|Sr|Señor|Monsieur|Herr|г-н)"
+_TITLES = rf"(?:{_TITLE}\.? )+"
+_PARTICLE = r"(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|zu|ten|ter) "
+#: A word of a name, as in McDonald, O'Brien and Smith-Jones, after any particles and initials.
+_NAME_WORD = rf"(?:{_PARTICLE}|\p{{Lu}}\.? |\p{{Lu}}\.(?=\p{{Lu}}))*(?!{_TITLE}\b)\p{{Lu}}(?:[\p{{L}}\p{{M}}]|-(?=\p{{L}})|['’](?=\p{{Lu}}))++"
+
 #: What each kind of entity looks like.  Earlier kinds win where two begin at the same place.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -25,11 +33,11 @@ PATTERNS = {
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?![\d-])",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\d])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": r"(?<![\p{L}\p{N}])(?:Mr|Mrs|Ms|Sr|Sra|Mme|Herr|Frau|г-н|г-жа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "name": rf"(?<![\p{{L}}\p{{N}}]){_TITLES}{_NAME_WORD}(?: {_NAME_WORD})*",
 }
 
 #: How a woman's name begins.  A name counts with its title, which the surrogate keeps.
-_FEMALE = r"^(?:Mrs|Ms|Sra|Mme|Frau|г-жа)\b"
+_FEMALE = rf"^(?:{_TITLE}\.? )*(?:{_WOMEN})\.? "
 
 #: First names for surrogates by gender and script.
 FIRST_NAMES = {
@@ -47,7 +55,7 @@ SYLLABLES = {
 
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Texts without any of these can't hold an entity, which spares them the full pattern.
-_HINT = r"[@]|\d[\d. ()-]{5}|[0-9A-Za-z_]{20}|\b(?:Mr|Mrs|Ms|Sr|Sra|Mme|Herr|Frau|г-н|г-жа)\.? \p{Lu}"
+_HINT = r"[@]|\d[\d. ()-]{5}|[0-9A-Za-z_]{20}|" + rf"(?<![\p{{L}}\p{{N}}]){_TITLE}\.? \p{{L}}"
 
 
 def _pick(options: list[str], draw: Column) -> Column:
@@ -88,8 +96,8 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     phone = F.concat(country, F.right(same_format, F.length(entity) - F.length(country)), added("0123456789012345"))
     octets = F.concat_ws(".", *[(_draw(seed, n) % (223 if n == 0 else 254) + 1).cast("string") for n in range(4)])
 
-    title = F.regexp_extract(entity, r"^\S+ ", 0)
-    has_first = F.size(F.split(entity, " ")) > 2
+    title = F.regexp_extract(entity, f"^{_TITLES}", 0)
+    has_first = F.contains(F.regexp_replace(entity, rf"^{_TITLES}|\b{_PARTICLE}", ""), F.lit(" "))
     # Only the first name changes with the attempt where there is one, and later attempts join more of them.
     family = F.sha2(F.concat_ws("|", F.lit(key), F.lit("family"), F.when(has_first, 0).otherwise(attempt).cast("string"),
                                 F.lower(F.regexp_extract(entity, r"\S+$", 0))), 256)
@@ -117,7 +125,8 @@ def replace_private_data(docs: DataFrame, key: str, id_col: str = "doc_id", text
     """One row per row of ``docs``: the id, ``text`` with surrogates, and ``replaced``, how many entities it had.
 
     ``key`` is the secret that surrogates depend on; the same key gives the
-    same surrogates.  A null text stays null with 0 replaced.  Ids may repeat
+    same surrogates.  People named with a title are replaced where the text names
+    them without it, too.  A null text stays null with 0 replaced.  Ids may repeat
     or be null.  The entities themselves aren't in the result.
     """
     spark = docs.sparkSession
@@ -135,14 +144,40 @@ def replace_private_data(docs: DataFrame, key: str, id_col: str = "doc_id", text
         rows = rows.withColumn("attempts", F.lit(None).cast("map<string,int>"))
 
     attempt = lambda e: F.coalesce(F.col("attempts")[e], F.lit(0))
-    made = F.transform("found", lambda e: surrogate(e, key, attempt(e)))
-    between = F.split("text", _ANY, -1)
-    replaced = F.array_join(F.zip_with(between, made, lambda b, s: F.concat(b, F.coalesce(s, F.lit("")))), "")
-    n = F.coalesce(F.size("found"), F.lit(0))
+    rows = rows.withColumn("made", F.transform("found", lambda e: surrogate(e, key, attempt(e))))
+    rows = rows.withColumn("mentions", _untitled_mentions(F.col("found"), F.col("made")))
+    named = F.size("mentions") > 0
+    mention = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:\Q"), F.array_join(F.col("mentions.name"), r"\E|\Q"), F.lit(r"\E)(?![\p{L}\p{N}])"))
+    rows = rows.withColumn("mention", F.when(named, mention)).withColumn("between", F.when(F.size("found") > 0, F.split("text", _ANY, -1)))
+    # Names without their titles are looked for only between the entities, so that no surrogate is replaced again.
+    again = F.when(named, F.transform("between", lambda b: F.regexp_extract_all(b, F.col("mention"), F.lit(0))))
+    rows = rows.withColumn("again", again)
+    by_name = lambda m: F.element_at(F.col("mentions.other"), F.array_position(F.col("mentions.name"), m).cast("int"))
+    joined = lambda texts, others: F.array_join(F.zip_with(texts, others, lambda t, o: F.concat(t, F.coalesce(o, F.lit("")))), "")
+    between = F.when(named, F.zip_with("between", "again", lambda b, found: joined(
+        F.split(b, F.col("mention"), F.lit(-1)), F.transform(found, by_name)))).otherwise(F.col("between"))
+    replaced = joined(between, F.col("made"))
+    n = F.coalesce(F.size("found"), F.lit(0)) + F.when(named, F.size(F.flatten("again"))).otherwise(0)
     return rows.select(F.col("id").alias(id_col), F.when(n > 0, replaced).otherwise(text).alias("text"),
                        F.greatest(n, F.lit(0)).alias("replaced"))
 
 
+def _untitled_mentions(found: Column, made: Column) -> Column:
+    """How a text may name its titled people without the title, longest first: ``name``, and ``other`` to put there."""
+    def forms(pair: Column) -> Column:
+        name, other = (F.regexp_replace(pair[c], f"^{_TITLES}", "") for c in ("entity", "made"))
+        first, other_first = F.regexp_extract(name, r"^(.*) \S+$", 1), F.regexp_extract(other, r"^(.*) \S+$", 1)
+        form = lambda real, to: F.struct((-F.length(real)).alias("order"), real.alias("name"), to.alias("other"))
+        last = lambda c: F.regexp_extract(c, r"\S+$", 0)
+        return F.concat(F.array(form(name, other), form(first, other_first), form(last(name), last(other))),
+                        F.transform(F.split(first, " "), lambda word: form(word, other_first)))
+
+    people = F.filter(F.arrays_zip(found.alias("entity"), made.alias("made")), lambda p: p["entity"].rlike(f"^{_TITLES}"))
+    whole = lambda form: form["name"].rlike(r"^\p{Lu}.*\p{L}{2}") & (form["other"] != "")
+    return F.when(F.exists(found, lambda e: e.rlike(f"^{_TITLES}")),
+                  F.sort_array(F.array_distinct(F.filter(F.flatten(F.transform(people, forms)), whole))))
+
+
 def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame | None:
     """``entity`` and ``attempt`` where the first attempt clashed; None if none did."""
     spark, any_moved = entities.sparkSession, False

@@ -82,3 +82,20 @@ def test_crowded_formats_and_family_names(spark):
     found = {r["doc_id"]: r["text"] for r in replace_private_data(docs, "k").collect()}
     assert len(set(found.values())) == len(rows) and not set(found.values()) & {t for _, t in rows}
     assert len({found[i].split()[-1] for i in range(1000, 1015)}) == 1
+
+
+def test_whole_names_and_later_mentions(spark):
+    names = ["Mr McDonald", "Mrs Jane Smith-Jones", "Mr John Paul Miller", "Dr O'Brien", "Prof. Dr. Eva Stone", "Miss Ada van der Berg",
+             "Monsieur Jean-Luc Petit", "Madame D'Arcy", "Mr J. R. Hill"]
+    rows = [(i, f"Today {name} came.") for i, name in enumerate(names)]
+    rows += [(20, "Mr John Paul Miller met Mrs Roe. John Miller's dog bit Roe; Miller paid. Millers and millers stay. John Paul Miller left."),
+             (21, "Miller has no title here.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in replace_private_data(docs, "k").collect()}
+    for i, name in enumerate(names):
+        assert re.fullmatch(r"Today (?:(?:Mr|Mrs|Dr|Prof\.|Dr\.|Miss|Monsieur|Madame) )+(?:[\w-]+ )?\w+ came\.", found[i]["text"])
+        assert not any(len(w) > 3 and w in found[i]["text"] for w in re.split(r"[ '-]", name)[1:])
+    text = re.fullmatch(r"Mr (\w+) (\w+) met Mrs (\w+)\. (\w+) (\w+)'s dog bit (\w+); (\w+) paid\. Millers and millers stay\. (\w+) (\w+) left\.",
+                        found[20]["text"])
+    assert text and text[1] == text[4] == text[8] != "John" and text[2] == text[5] == text[7] == text[9] != "Miller" and text[3] == text[6] != "Roe"
+    assert found[20]["replaced"] == 7 and found[21]["text"] == rows[-1][1]
