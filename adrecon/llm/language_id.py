@@ -30,6 +30,9 @@ SAMPLE_PER_LANGUAGE = 4_000
 #: Below this cosine a text resembles none of the learned languages.
 LEAST_SCORE = 0.1
 
+#: With fewer letters a text has too few trigrams to come near any prototype, so its cosine can't tell.
+LEAST_LETTERS = 24
+
 UNDETERMINED = "und"
 
 
@@ -146,7 +149,13 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col:
 
 def keep_known_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col: str = "doc_id",
                          text_col: str = "text", least_score: float = LEAST_SCORE) -> DataFrame:
-    """``docs`` without texts that are in none of the learned languages, all columns kept."""
-    predicted = predict_language(docs, prototypes, id_col, text_col)
-    rejected = predicted.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least_score))
-    return drop_ids(docs, rejected.select(id_col), id_col)
+    """``docs`` without texts that are in none of the learned languages, all columns kept.
+
+    Texts with letters, but too few to tell, stay.
+    """
+    letters = F.length(F.regexp_replace(F.substring(text_col, 1, 1000), r"\P{L}+", ""))
+    enough = (F.length(text_col) > 1000) | (letters >= LEAST_LETTERS)
+    rows = docs.select(F.struct(F.col(id_col).alias("id"), enough.alias("enough")).alias("row"), F.col(text_col).alias("text"))
+    predicted = predict_language(rows, prototypes, "row", "text")
+    rejected = predicted.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least_score) & F.col("row.enough"))
+    return drop_ids(docs, rejected.select("row.id"), id_col)

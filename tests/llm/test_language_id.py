@@ -31,3 +31,11 @@ def test_texts_without_letters_and_odd_rows(spark):
     assert kept.columns == docs.columns and sorted(r["text"][:3] for r in kept.collect()) == ["THE", "THE", "nic", "the"]
     assert {r["lang_pred"] for r in language_id.predict_language(docs, {}).collect()} == {"und"}
     assert language_id.learn_prototypes(labelled.limit(0)) == {}
+
+
+def test_short_texts_stay_and_long_foreign_ones_go(spark):
+    learn = [("the cat and the dog went there with them", "en")] * 3 + [("der Hund und die Katze sind nicht hier", "de")] * 3
+    prototypes = language_id.learn_prototypes(spark.createDataFrame(learn, "text string, lang string"))
+    rows = [(1, "A."), (2, "Quux."), (3, "Ok!"), (4, "\u4e00\u4e8c\u4e09\u56db\u4e94\u516d\u4e03\u516b" * 40), (5, "12"), (6, "the dog"), (7, None)]
+    kept = language_id.keep_known_languages(spark.createDataFrame(rows, "doc_id long, text string"), prototypes)
+    assert {r["doc_id"] for r in kept.collect()} == {1, 2, 3, 6}
