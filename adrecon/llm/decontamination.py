@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrecon.llm.tables import drop_ids
+from adrecon.llm.tables import drop_rows, with_row_keys
 from adrecon.llm.words import numbers_in, plain, split_words
 from adrecon.session import ship_package
 
@@ -225,4 +225,5 @@ def _searcher(index, schema):
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without those that contain a benchmark item, all columns kept."""
-    return drop_ids(docs, find_contaminated(docs, benchmark, id_col, text_col).select(id_col), id_col)
+    found = find_contaminated(with_row_keys(docs, id_col, text_col), benchmark, "row", "text")
+    return drop_rows(docs, found.select("row.id", "row.digest"), id_col, text_col)

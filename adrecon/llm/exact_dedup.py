@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrecon.llm.tables import BROADCAST_ROWS, drop_ids, written
+from adrecon.llm.tables import BROADCAST_ROWS, drop_rows, keep_one_of_repeated, text_digest, written
 from adrecon.session import materialize
 
 #: Characters that the second step compares.
@@ -69,6 +69,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns kept."""
-    decided = exact_duplicates(docs, id_col, text_col)
-    return drop_ids(docs, decided.where(~F.col("kept")).select(id_col), id_col)
+    """``docs`` with one row of each group of equal texts, all columns kept."""
+    decided = materialize(docs.sparkSession, exact_duplicates(docs, id_col, text_col, {"digest": text_digest(text_col)})
+                          .where("not kept or group_size > 1").select(F.col(id_col).alias("id"), "digest", "kept"), "decided-copies")
+    left = drop_rows(docs, decided.where("not kept").select("id", "digest"), id_col, text_col)
+    return keep_one_of_repeated(left, decided.where("kept").select("id", "digest"), id_col, text_col)

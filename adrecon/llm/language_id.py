@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrecon.llm.tables import drop_ids, written
+from adrecon.llm.tables import drop_rows, text_digest, written
 from adrecon.session import ship_package
 
 DIMENSIONS = 512
@@ -155,7 +155,7 @@ def keep_known_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], id_
     """
     letters = F.length(F.regexp_replace(F.substring(text_col, 1, 1000), r"\P{L}+", ""))
     enough = (F.length(text_col) > 1000) | (letters >= LEAST_LETTERS)
-    rows = docs.select(F.struct(F.col(id_col).alias("id"), enough.alias("enough")).alias("row"), F.col(text_col).alias("text"))
+    rows = docs.select(F.struct(F.col(id_col).alias("id"), text_digest(text_col).alias("digest"), enough.alias("enough")).alias("row"), F.col(text_col).alias("text"))
     predicted = predict_language(rows, prototypes, "row", "text")
     rejected = predicted.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least_score) & F.col("row.enough"))
-    return drop_ids(docs, rejected.select("row.id"), id_col)
+    return drop_rows(docs, rejected.select("row.id", "row.digest"), id_col, text_col)

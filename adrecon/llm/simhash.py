@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrecon.llm.components import connected_components
-from adrecon.llm.tables import drop_ids, written
+from adrecon.llm.tables import drop_rows, keep_one_of_repeated, with_row_keys, written
 from adrecon.session import materialize, ship_package
 
 BITS = 64
@@ -268,6 +268,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with the smallest id of each group of near-duplicates, all columns kept."""
-    found = near_duplicates(docs, id_col, text_col, shingle_words, distance)
-    return drop_ids(docs, found.where(F.col(id_col) != F.col("component_id")).select(id_col), id_col)
+    """``docs`` with one row, that of the smallest id, of each group of near-duplicates, all columns kept."""
+    found = materialize(docs.sparkSession, near_duplicates(with_row_keys(docs, id_col, text_col), "row", "text", shingle_words, distance)
+                        .select("row.id", "row.digest", (F.col("row") == F.col("component_id")).alias("kept")), "decided-near-copies")
+    left = drop_rows(docs, found.where("not kept").select("id", "digest"), id_col, text_col)
+    return keep_one_of_repeated(left, found.where("kept").select("id", "digest"), id_col, text_col)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adrecon.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from adrecon.llm.sharding import balanced_shards
+from adrecon.llm.simhash import drop_near_duplicates
 
 SCHEMA = "doc_id long, text string, keep_id string, n int"
 
@@ -45,6 +46,16 @@ def test_dropping_duplicates_keeps_columns_and_one_of_each_text(spark):
     assert len(texts) == len(set(texts)) == len({t or "" for i, t, *_ in rows if i not in (None, 306)})
 
 
+def test_one_row_of_each_text_stays_when_ids_repeat_or_are_missing(spark):
+    rows = [(1, "copied"), (2, "copied"), (1, "another text of the same id"), (3, "whole row"), (3, "whole row"), (None, "nameless"),
+            (None, "nameless"), (None, "copied")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = sorted([(2, "copied"), (1, "another text of the same id"), (3, "whole row"), (None, "nameless")], key=str)
+    assert sorted(map(tuple, drop_exact_duplicates(docs).collect()), key=str) == expected
+    texts = [r["text"] for r in drop_near_duplicates(docs).collect()]
+    assert sorted(texts) == sorted({t for _, t in rows})
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert exact_duplicates(docs).count() == drop_exact_duplicates(docs).count() == balanced_shards(docs, 8).count() == 0
