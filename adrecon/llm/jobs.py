@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrecon.llm import bpe, decontamination, exact_dedup, language_id, licences, main_text, private_data, sharding, simhash, toxicity
+from adrecon.llm import bpe, decontamination, exact_dedup, language_id, licences, main_text, private_data, sharding, simhash, toxicity, web_archive
+from adrecon.session import work_dir
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -78,3 +79,12 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labelled = docs.select("doc_id", "text").join(labels, "doc_id")
     scored = toxicity.fit_toxicity(labelled, key=F.col("doc_id")).score(docs)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its WARC record tells, after all pages were written to bundles and read back."""
+    path = work_dir(spark, "web-archive")
+    web_archive.write_bundles(read(spark, folder, "pages"), path)
+    return web_archive.read_bundles(spark, path, payload=False).select(
+        F.col("record_id").try_cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").try_cast("long").alias("refers_to"))
