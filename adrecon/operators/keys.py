@@ -6,6 +6,8 @@ regular-expression steps.  So the keys are computed on the distinct texts,
 written as a small table, and joined back.  Because the table is written, the
 planner knows its real size: under the broadcast threshold it ships to every
 task and the wide log rows never move; above it the join is a shuffle join.
+Channels and brands have a table each, so a few dozen channels are always
+broadcast, however many brands there are.
 """
 
 from __future__ import annotations
@@ -17,23 +19,14 @@ from pyspark.sql import functions as F
 
 from adrecon.session import materialize
 
-def with_name_keys(df: DataFrame, channel_col: str, client_col: str,
-                   channel_fn: Callable[[Column], Column], brand_fn: Callable[[Column], Column],
-                   persist: bool = True) -> DataFrame:
-    """Add ``channel_key`` and ``brand_key`` from one table of keys per distinct spelling.
 
-    Channel and client spellings are gathered into one small table and both
-    keys are computed on it.  With ``persist`` that table is written once; the
-    planner then knows its real size and broadcasts it when it is under the
-    broadcast threshold (a shuffle join otherwise), with no extra counting pass.
+def with_key(df: DataFrame, text_col: str, name: str, key: Callable[[Column], Column], persist: bool = True) -> DataFrame:
+    """Add the column ``name``, the key of each text of ``text_col``; null texts have none.
+
+    With ``persist`` the table of keys is written once, with no extra counting pass.
     """
-    texts = (df.select(F.col(channel_col).alias("_t")).unionByName(df.select(F.col(client_col).alias("_t")))
-             .where(F.col("_t").isNotNull()).distinct())
-    table = texts.select("_t", channel_fn(F.col("_t")).alias("_ck"), brand_fn(F.col("_t")).alias("_bk"))
+    texts = df.select(F.col(text_col).alias("_text")).where("_text is not null").distinct()
+    table = texts.select("_text", key(F.col("_text")).alias(name))
     if persist:
-        table = materialize(df.sparkSession, table, "name-keys")
-    ch = table.select(F.col("_t").alias("_ct"), F.col("_ck").alias("channel_key"))
-    br = table.select(F.col("_t").alias("_bt"), F.col("_bk").alias("brand_key"))
-    out = df.join(ch, df[channel_col] == ch["_ct"], "left")
-    out = out.join(br, out[client_col] == br["_bt"], "left")
-    return out.drop("_ct", "_bt")
+        table = materialize(df.sparkSession, table, f"{name}s")
+    return df.join(table, df[text_col] == table["_text"], "left").drop("_text")

@@ -8,15 +8,17 @@ reconciliation window, which then reach the Parquet scan as pushed filters.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from adrecon.config import RECON
 from adrecon.functions.dates import day_first_date
 from adrecon.functions.text import WS_CLASS, brand_key, channel_key, trim_ws
 from adrecon.functions.times import air_seconds_of, broadcast_minute, code_digits, code_parts, trim_code
-from adrecon.operators.keys import with_name_keys
+from adrecon.operators.keys import with_key
 from adrecon.session import materialize
 from adrecon.sources.tables import LAYOUT_A_KEYS, LAYOUT_B_KEYS, bind_key_columns, find_column
 
@@ -26,14 +28,21 @@ def default_cutoff() -> dt.date:
     return dt.date.today() - dt.timedelta(days=1)
 
 
+def log_date(raw: DataFrame, column: str) -> Column:
+    """A log's air date.  Text is read day first; what can't be read as a day is null."""
+    if isinstance(raw.schema[column].dataType, StringType):
+        return day_first_date(F.col(column))
+    return F.col(column).try_cast("date")
+
+
 def date_window(df: DataFrame, date_col: str, cutoff: dt.date | None = None):
     """(first, last) air date of a log, the last capped by ``cutoff``; None if no date.
 
     One aggregate row reaches the driver; the bounds then filter the log at its scan.
     """
     cutoff = cutoff or default_cutoff()
-    row = df.agg(F.min(F.col(date_col).try_cast("date")).alias("lo"),
-                 F.max(F.col(date_col).try_cast("date")).alias("hi")).first()
+    date = log_date(df, date_col)
+    row = df.agg(F.min(date).alias("lo"), F.max(date).alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
     return row["lo"], min(row["hi"], cutoff)
@@ -58,13 +67,13 @@ def _in_window(date: Column, window) -> Column:
     return date.between(F.lit(window[0]), F.lit(window[1]))
 
 
-def conform_airings_a(raw: DataFrame, window, persist: bool = True) -> DataFrame:
-    """Layout A log inside its window, with trimmed names, keys and air time.
+def conform_airings_a(raw: DataFrame, window, persist: bool = True, carry: Sequence[str] = ()) -> DataFrame:
+    """Layout A log inside its window, with trimmed names, keys and air time; columns in ``carry`` stay as they are.
 
     Raises ValueError when the date, channel, time or brand column is missing.
     """
     keys = bind_key_columns(raw, LAYOUT_A_KEYS, "A")
-    date = F.col(keys["date"]).try_cast("date")
+    date = log_date(raw, keys["date"])
     channel = trim_ws(F.col(keys["channel"]).cast("string"))
     client = trim_ws(F.col(keys["brand"]).cast("string"))
     seconds = air_seconds_of(F.col(keys["time"]), raw.schema[keys["time"]].dataType)
@@ -86,14 +95,15 @@ def conform_airings_a(raw: DataFrame, window, persist: bool = True) -> DataFrame
             channel.alias("channel"),
             client.alias("client"),
             seconds.alias("air_seconds"),
-            *payload,
+            *payload, *carry,
         )
         .withColumn("air_minute", broadcast_minute(F.col("air_seconds")))
     )
-    out = with_name_keys(out, "channel", "client", channel_key, brand_key, persist)
+    out = with_key(out, "channel", "channel_key", channel_key, persist)
+    out = with_key(out, "client", "brand_key", brand_key, persist)
     return out.select("row_id", "date", "channel", "channel_key", "client", "brand_key", "air_seconds",
                       "air_minute", "message", "produit", "raison_sociale", "format_sec", "avant", "apres",
-                      "rang_e", "encomb_e")
+                      "rang_e", "encomb_e", *carry)
 
 
 LAYOUT_B_PAYLOAD = [
@@ -105,13 +115,15 @@ LAYOUT_B_PAYLOAD = [
 
 
 def conform_airings_b(raw: DataFrame, window, channels=RECON.layout_b_channels,
-                      persist: bool = True) -> DataFrame:
+                      persist: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """Layout B log inside its window and channel allow-list, with keys, air time and screen code.
 
+    Columns in ``carry`` stay as they are.
+
     Raises ValueError when the date, channel, start time or brand column is missing.
     """
     keys = bind_key_columns(raw, LAYOUT_B_KEYS, "B")
-    date = F.col(keys["date"]).try_cast("date")
+    date = log_date(raw, keys["date"])
     payload = [_optional(raw, name, [name], dtype) for name, dtype in LAYOUT_B_PAYLOAD]
     out = (
         raw.where(_in_window(date, window))
@@ -121,15 +133,15 @@ def conform_airings_b(raw: DataFrame, window, channels=RECON.layout_b_channels,
             trim_ws(F.col(keys["channel"]).cast("string")).alias("channel"),
             trim_ws(F.col(keys["brand"]).cast("string")).alias("client"),
             air_seconds_of(F.col(keys["time"]), raw.schema[keys["time"]].dataType).alias("air_seconds"),
-            *payload,
+            *payload, *carry,
         )
         .withColumn("air_minute", broadcast_minute(F.col("air_seconds")))
         .withColumn("screen_digits", code_digits(F.col("code_ecran")))
     )
-    out = with_name_keys(out, "channel", "client", channel_key, brand_key, persist).where(
-        F.col("channel_key").isin(*channels))
+    out = with_key(out, "channel", "channel_key", channel_key, persist).where(F.col("channel_key").isin(*channels))
+    out = with_key(out, "client", "brand_key", brand_key, persist)
     return out.select("row_id", "date", "channel", "channel_key", "client", "brand_key", "air_seconds",
-                      "air_minute", "screen_digits", *[n for n, _ in LAYOUT_B_PAYLOAD])
+                      "air_minute", "screen_digits", *[n for n, _ in LAYOUT_B_PAYLOAD], *carry)
 
 
 def channel_vocabulary(conformed: DataFrame, base=RECON.base_channel_vocabulary) -> DataFrame:
@@ -160,7 +172,7 @@ def sheet_labels(sheet_names: DataFrame, vocabulary: DataFrame) -> DataFrame:
         )
         .withColumn("suffix", F.array_join(F.slice("tokens", F.col("n") - F.col("k") + 1, F.col("k")), " "))
         .withColumn("suffix_key", channel_key(F.col("suffix")))
-        .join(F.broadcast(vocabulary.withColumnRenamed("channel_key", "suffix_key")), "suffix_key", "left_semi")
+        .join(vocabulary.withColumnRenamed("channel_key", "suffix_key"), "suffix_key", "left_semi")
         .groupBy("sheet_name")
         .agg(F.max_by(F.struct("k", "suffix"), F.col("k")).alias("best"))
     )
