@@ -20,8 +20,9 @@ Steps of a day, in order:
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -29,8 +30,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrecon.config import RECON, ReconConfig
+from adrecon.operators.backlog import Backlog
 from adrecon.session import ship_package
 
+#: Entries of the table of least costs worked on at once, some 100 MB.
+CELLS = 4_000_000
+
 GROUP_KEYS = ["client", "channel_key", "date"]
 AIRING, SLOT = 0, 1
 
@@ -56,7 +61,7 @@ def pair_costs(air: np.ndarray, slots: np.ndarray, cfg: ReconConfig = RECON) ->
     return np.where(np.isinf(gaps), cfg.untimed_match_cost, costs).astype(np.int64)
 
 
-def align(air: np.ndarray, slots: np.ndarray, cfg: ReconConfig = RECON) -> list[tuple[int, int]]:
+def align(air: np.ndarray, slots: np.ndarray, cfg: ReconConfig = RECON, cells: int = CELLS) -> list[tuple[int, int]]:
     """The cheapest pairing of airings with slots in which no two pairs cross.
 
     ``pair_costs`` apply to pairs, ``skip_airing_cost`` to an airing left over
@@ -65,36 +70,54 @@ def align(air: np.ndarray, slots: np.ndarray, cfg: ReconConfig = RECON) -> list[
     the end of the day, the one that pairs earlier wins, then the one that
     leaves a slot over.
 
-    ``cheapest[i, j]`` is the least cost of the first i airings and j slots.
-    A row follows from the one above in three array operations: slots left
-    over add the same amount each, so the best number of them is a running
-    minimum once that amount is taken off.
+    Row i of the table of least costs has those of the first i airings with
+    the first 0, 1, 2... slots.  Only every so many rows are kept, and the
+    rows between two of them are worked out again on the way back, so that
+    even a day of many thousand spots takes little memory.
     """
     n, m = len(air), len(slots)
     if n == m:
         return [(i, i) for i in range(n)]
     slot_cost = cfg.skip_slot_cost if n < m else cfg.forced_slot_skip_cost
-    costs, left_over = pair_costs(air, slots, cfg), slot_cost * np.arange(m + 1, dtype=np.int64)
-    cheapest = np.empty((n + 1, m + 1), np.int64)
-    cheapest[0] = left_over
-    for i, row in enumerate(costs):
-        reached = cheapest[i] + cfg.skip_airing_cost
-        reached[1:] = np.minimum(reached[1:], cheapest[i, :-1] + row)
-        cheapest[i + 1] = np.minimum.accumulate(reached - left_over) + left_over
+    left_over = slot_cost * np.arange(m + 1, dtype=np.int64)
+    step = max(isqrt(n), cells // (m + 1), 1)
+    kept = [left_over]
+    for start in range(0, n - step, step):
+        kept.append(_least_costs(kept[-1], pair_costs(air[start:start + step], slots, cfg), left_over, cfg)[-1].copy())
 
-    paired = cheapest[1:, 1:] == cheapest[:-1, :-1] + costs
-    skipped = cheapest[1:, 1:] == cheapest[1:, :-1] + slot_cost
     pairs, end = [], m
-    for i in range(n - 1, -1, -1):
-        # The airing's last slot that it may pair with, if only slots left over lie behind it.
-        while end and not paired[i, end - 1] and skipped[i, end - 1]:
-            end -= 1
-        if end and paired[i, end - 1]:
-            end -= 1
-            pairs.append((i, end))
+    for block in range(len(kept) - 1, -1, -1):
+        start = block * step
+        costs = pair_costs(air[start:start + step], slots, cfg)
+        cheapest = _least_costs(kept[block], costs, left_over, cfg)
+        paired = cheapest[1:, 1:] == cheapest[:-1, :-1] + costs
+        skipped = cheapest[1:, 1:] == cheapest[1:, :-1] + slot_cost
+        for i in range(len(costs) - 1, -1, -1):
+            # The airing's last slot that it may pair with, if only slots left over lie behind it.
+            while end and not paired[i, end - 1] and skipped[i, end - 1]:
+                end -= 1
+            if end and paired[i, end - 1]:
+                end -= 1
+                pairs.append((start + i, end))
     return pairs[::-1]
 
 
+def _least_costs(row: np.ndarray, costs: np.ndarray, left_over: np.ndarray, cfg: ReconConfig) -> np.ndarray:
+    """``row`` of the table of least costs and those after it, one for each row of ``costs``.
+
+    A row follows from the one above in three array operations: slots left
+    over add the same amount each, so the best number of them is a running
+    minimum once that amount is taken off.
+    """
+    cheapest = np.empty((len(costs) + 1, len(row)), np.int64)
+    cheapest[0] = row
+    for i, cost in enumerate(costs):
+        reached = cheapest[i] + cfg.skip_airing_cost
+        reached[1:] = np.minimum(reached[1:], cheapest[i, :-1] + cost)
+        cheapest[i + 1] = np.minimum.accumulate(reached - left_over) + left_over
+    return cheapest
+
+
 def rank_pairs(air: np.ndarray, slots: np.ndarray, air_at: np.ndarray, slot_at: np.ndarray,
                cfg: ReconConfig = RECON) -> list[tuple[int, int]]:
     """Pair the k-th airing with the k-th slot, then let neighbours trade slots.
@@ -152,10 +175,15 @@ def match_day(air_min: list, slot_min: list, air_code: list | None = None,
     pairs = rank_pairs(*rest, air_at, slot_at, cfg) if positional else align(*rest, cfg)
     take([(air_at[i], slot_at[j]) for i, j in pairs], "positional" if positional else "aligned")
 
-    for i in air_at:
-        if assign[i] is None and air_min[i] is not None and free.any():
-            open_slots = np.flatnonzero(free)
-            take([(i, open_slots[_gaps(air[i], slots[open_slots]).argmin()])], "nearest")
+    timed, untimed = Backlog(), deque()
+    for j in np.flatnonzero(free).tolist():
+        if slot_min[j] is None:
+            untimed.append(j)
+        else:
+            timed.add(slot_min[j], j)
+    for i in air_at.tolist():
+        if assign[i] is None and air_min[i] is not None and (timed or untimed):
+            take([(i, timed.remove(timed.nearest(air_min[i])[0]) if timed else untimed.popleft())], "nearest")
     return assign, method
 
 

@@ -133,12 +133,24 @@ def briefs(review: SpendReview) -> DataFrame:
 
 
 def _clean_reply(text: Column) -> Column:
-    """Reply text without markdown code fences, trimmed."""
-    s = F.regexp_replace(text, rf"(?md)^```json{WS_CLASS}*", "")
+    """Reply text without markdown code fences and white space around it or them."""
+    s = F.regexp_replace(trim_ws(text), rf"(?md)^```json{WS_CLASS}*", "")
     s = F.regexp_replace(s, r"(?md)```$", "")
     return trim_ws(s)
 
 
+def with_reply_object(replies: DataFrame) -> DataFrame:
+    """``replies`` with ``v``: the JSON object that ``reply_text`` consists of, null where it is anything else."""
+    framed = replies.withColumn("_reply", _clean_reply(F.col("reply_text"))).withColumns({
+        "_listed": F.try_parse_json(F.concat(F.lit("["), "_reply", F.lit("]"))),
+        "_closed": F.try_parse_json(F.concat(F.lit('{"reply":'), "_reply", F.lit("}")))})
+    # Within brackets, text after the object makes the whole unreadable, and a second object shows as one.  A reply
+    # that closes the brackets itself, to go on after them, is unreadable within braces.
+    lone = F.col("_closed").isNotNull() & F.variant_get("_listed", "$[1]", "variant").isNull()
+    found = framed.withColumn("v", F.when(lone, F.variant_get("_listed", "$[0]", "variant"))).drop("_reply", "_listed", "_closed")
+    return found.withColumn("v", F.when(F.schema_of_variant("v").startswith("OBJECT"), F.col("v")))
+
+
 def merge_replies(review: SpendReview, replies: DataFrame) -> DataFrame:
     """Each sector's section texts from its latest usable writer reply, else the rule-based text."""
     keys = review.segment_kpis.select("sector", F.explode(F.array(*[F.lit(s) for s in HEAD_SECTIONS])).alias("section")) \
@@ -147,13 +159,9 @@ def merge_replies(review: SpendReview, replies: DataFrame) -> DataFrame:
     w = Window.partitionBy("secteur").orderBy(F.desc("received_at"), F.desc("reply_id"))
     latest = (replies.where(F.col("secteur") == F.col("segment_label"))
               .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-              .select(F.col("secteur").alias("sector"), "http_status",
-                      F.try_parse_json(F.concat(F.lit("["), _clean_reply(F.col("reply_text")), F.lit("]"))).alias("all")))
-    # Within brackets, text after the object makes the whole unreadable, and a second object shows as one.
-    only = F.when(F.variant_get("all", "$[1]", "variant").isNull(), F.variant_get("all", "$[0]", "variant"))
-    latest = latest.select("sector", "http_status", only.alias("v"))
-    usable = (F.col("http_status") == 200) & F.col("v").isNotNull() & \
-        F.schema_of_variant(F.col("v")).startswith("OBJECT")
+              .withColumnRenamed("secteur", "sector"))
+    latest = with_reply_object(latest).select("sector", "http_status", "v")
+    usable = (F.col("http_status") == 200) & F.col("v").isNotNull()
     merged = keys.join(latest, "sector", "left").join(rule, ["sector", "section"], "left")
     sections = sorted({*HEAD_SECTIONS, *[f"slide_{m.lower()}" for m in review.known]})
     picked = F.lit(None).cast("string")

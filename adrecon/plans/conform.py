@@ -262,22 +262,23 @@ def conform_plan(plan_cells: DataFrame, vocabulary: DataFrame, persist: bool = T
     return label_plan(check_plan(plan_cells), vocabulary, persist)
 
 
-def _substrings(col_name: str) -> Column:
-    k = F.col(col_name)
-    n = F.length(k)
-    nested = F.transform(
-        F.sequence(F.lit(1), n),
-        lambda i: F.transform(F.sequence(F.lit(1), n - i + 1), lambda m: F.substring(k, i, m)),
-    )
-    return F.array_distinct(F.flatten(nested))
+def _parts(keys: DataFrame, key: str, part: str, others: DataFrame) -> DataFrame:
+    """``keys`` with every part of ``key`` as long as some key in the only column of ``others``, in the column ``part``."""
+    lengths = others.agg(F.collect_set(F.length(others.columns[0])).alias("_lengths"))
+    n = F.length(key)
+    parts = F.transform(F.filter("_lengths", lambda m: m <= n), lambda m: F.transform(
+        F.sequence(F.lit(1), n - m + 1), lambda i: F.substring(F.col(key), i, m)))
+    # The table of lengths has one row.
+    return keys.crossJoin(F.broadcast(lengths)).select(*keys.columns, F.explode(F.array_distinct(F.flatten(parts))).alias(part))
 
 
 def brand_resolution(clients: DataFrame, plan_keys: DataFrame) -> DataFrame:
     """Plan brand keys of each aired client: exact key match, else containment either way.
 
     ``clients`` has (client, client_key), ``plan_keys`` has (plan_key).  The
-    containment fallback is run as two equi-joins on exploded substrings of
-    the (short) keys, so it never compares every client with every plan key.
+    containment fallback is run as two equi-joins on parts of the keys, only
+    those as long as some key of the other side, so it never compares every
+    client with every plan key, and a very long key has few parts.
     Empty keys never match.
     """
     clients = clients.where(F.col("client").isNotNull() & (F.col("client_key") != "")).distinct()
@@ -286,9 +287,9 @@ def brand_resolution(clients: DataFrame, plan_keys: DataFrame) -> DataFrame:
         "client", "client_key", "plan_key", F.lit("exact").alias("method")
     )
     rest = clients.join(exact.select("client").distinct(), "client", "left_anti")
-    plan_subs = plan_keys.select("plan_key", F.explode(_substrings("plan_key")).alias("client_key"))
+    plan_subs = _parts(plan_keys, "plan_key", "client_key", rest.select("client_key"))
     plan_contains = rest.join(plan_subs, "client_key").select("client", "client_key", "plan_key")
-    rest_subs = rest.select("client", "client_key", F.explode(_substrings("client_key")).alias("plan_key"))
+    rest_subs = _parts(rest, "client_key", "plan_key", plan_keys)
     client_contains = rest_subs.join(plan_keys, "plan_key").select("client", "client_key", "plan_key")
     contains = plan_contains.unionByName(client_contains).distinct().withColumn("method", F.lit("contains"))
     return exact.unionByName(contains)

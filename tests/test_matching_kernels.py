@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 from hypothesis import given, settings
@@ -191,3 +192,34 @@ def test_backlog_carries_the_settled_slot():
     assert settle_entry(backlog, 1230) == (MAKE_GOOD, 1200, (41, "d1"))
     assert settle_entry(backlog, 1230) == (MAKE_GOOD, 1200, (42, "d2"))
     assert settle_entry(backlog, 1230) == (EXTRA, None, None)
+
+
+@given(st.lists(st.integers(0, 60), max_size=14), st.lists(st.integers(0, 60), max_size=14))
+@settings(max_examples=150, deadline=None)
+def test_alignment_in_pieces_is_the_same(air, slots):
+    air, slots = np.array(sorted(air), float), np.array(sorted(slots), float)
+    assert align(air, slots, cells=1) == align(air, slots)
+
+
+def test_a_huge_day_takes_little_memory():
+    draw = np.random.default_rng(4)
+    air, slots = (np.sort(draw.integers(360, 1800, n)).astype(float) for n in (3000, 3600))
+    tracemalloc.start()
+    pairs = align(air, slots, cells=200_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(pairs) > 2900 and peak < 30e6
+
+
+@given(st.lists(st.one_of(st.none(), st.integers(0, 40)), max_size=9), st.lists(st.one_of(st.none(), st.integers(0, 40)), max_size=9))
+@settings(max_examples=200, deadline=None)
+def test_nearest_free_slot_matches_a_search_of_all(air, slots):
+    order = lambda x: sorted(x, key=lambda m: (m is None, m or 0))
+    air, slots = order(air), order(slots)
+    assign, method = match_day(air, slots)
+    free = [j for j in range(len(slots)) if j not in [a for a, how in zip(assign, method) if how == "aligned"]]
+    for i, minute in enumerate(air):
+        if method[i] != "aligned" and minute is not None and free:
+            nearest = min(free, key=lambda j: (abs(slots[j] - minute) if slots[j] is not None else 10**9, j))
+            assert (assign[i], method[i]) == (nearest, "nearest")
+            free.remove(nearest)

@@ -115,6 +115,16 @@ def test_unusable_reply_falls_back(spark, rv):
     assert got["slide2_headline"] == ("fallback", "2025: 10.0 M MAD (+150.0% vs 2023), (N/A vs N-1)")
 
 
+def test_only_a_lone_object_is_a_usable_reply(spark):
+    """Made-up replies around one object: white space and a fence don't matter, anything else does."""
+    usable = ['{"a": "x"}', ' \n ```json\n{"a": "x"}\n``` \n', '```json {"a": "x"}```', '\t{"a": "x"}  ']
+    other = ['{"a": "x"}] and more', '{"a": "x"}} and more', '{"a": "x"} {}', '{"a": "x"}, {}', '{"a": "x"}, "b": {}', 'So: {"a": "x"}', '["a"]', '"a"',
+             "", None, '{"a": ']
+    replies = spark.createDataFrame([(t,) for t in usable + other], "reply_text string")
+    found = {r["reply_text"]: r["a"] for r in C.with_reply_object(replies).selectExpr("reply_text", "variant_get(v, '$.a', 'string') a").collect()}
+    assert found == {t: "x" for t in usable} | {t: None for t in other}
+
+
 def test_outline_and_chart_numbers(rv):
     outline = [(r.position, r.section, r.title) for r in C.outline(rv).orderBy("position").collect()]
     assert outline == [
