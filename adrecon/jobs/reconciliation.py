@@ -10,6 +10,7 @@ re-run on its own.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,9 +20,11 @@ from adrecon.functions.times import broadcast_minute, fraction_air_seconds, text
 from adrecon.operators.matching import AIRING
 from adrecon.plans import conform
 from adrecon.plans.reconcile import REPORT_COLUMNS, REPORT_COLUMNS_B, Reconciliation
-from adrecon.session import work_dir, write_by_folder, write_table
+from adrecon.session import materialize, work_dir, write_by_folder, write_table
+from adrecon.sources.exports import load_log_exports
 from adrecon.sources.tables import read_table
 
+
 def reconciliation(spark: SparkSession, folder: str, layout: str = "A",
                    cutoff: dt.date | None = None, **kw) -> Reconciliation:
     log = read_table(spark, folder, "airing_log_a" if layout == "A" else "airing_log_b")
@@ -265,6 +268,25 @@ def reconcile_full_calendar(spark: SparkSession, folder: str, cutoff: dt.date |
     return write_report(spark, r.report, work_dir(spark, "report-B"), REPORT_COLUMNS_B)
 
 
+def reports_from_exports(spark: SparkSession, logs: dict[str, str], plan_cells: DataFrame,
+                         cutoff: dt.date | None = None, path: str | None = None) -> DataFrame:
+    """Finished client reports of every layout in ``logs``, which names the folder of text exports of each.
+
+    Each report is written under ``path`` with a folder for each client and
+    channel and with all columns of its layout.  Rows with an unreadable date
+    are kept there too, under ``unreadable-<layout>``, with their raw date text.
+    Returns the reports together, with the columns they share.
+    """
+    path = path or work_dir(spark, "reports")
+    reports = []
+    for layout, folder in sorted(logs.items()):
+        log = materialize(spark, load_log_exports(spark, folder, f"{path}/unreadable-{layout}", layout=layout), f"exports-{layout}")
+        report = Reconciliation(spark, log, plan_cells, layout=layout, cutoff=cutoff).report
+        written = write_report(spark, report, f"{path}/report-{layout}", REPORT_COLUMNS_B if layout == "B" else REPORT_COLUMNS)
+        reports.append(written.select(F.lit(layout).alias("layout"), *REPORT_COLUMNS))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def write_report(spark: SparkSession, report: DataFrame, path: str, columns: list[str]) -> DataFrame:
     """Write a report partitioned by client and channel key, rows in seq order, and read it back.
 

@@ -51,7 +51,8 @@ def read_spend_csv(spark: SparkSession, path: str) -> DataFrame:
     return cells.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in cells.columns])
 
 
-def _fold_header(name: str) -> str:
+def fold_header(name: str) -> str:
+    """A header in upper case without accents, with single spaces."""
     s = unicodedata.normalize("NFKD", str(name).strip())
     s = "".join(ch for ch in s if not unicodedata.combining(ch))
     return " ".join(s.upper().split())
@@ -59,9 +60,9 @@ def _fold_header(name: str) -> str:
 
 def find_column(columns: list[str], candidates: list[str]) -> str | None:
     """First column, in table order, whose folded header contains a candidate."""
-    wanted = [_fold_header(c) for c in candidates]
+    wanted = [fold_header(c) for c in candidates]
     for col in columns:
-        folded = _fold_header(col)
+        folded = fold_header(col)
         if any(w in folded for w in wanted):
             return col
     return None
