@@ -19,25 +19,26 @@ from adrecon.session import materialize
 #: Titles that tell a name, those of women first.
 _WOMEN = "Mrs|Ms|Miss|Sra|Señora|Mme|Madame|Mlle|Mademoiselle|Frau|г-жа"
 _TITLE = rf"(?:{_WOMEN}|Mr|Dr|Dra|Prof|Professor|Sr|Señor|Monsieur|Herr|г-н)"
-_TITLES = rf"(?:{_TITLE}\.? )+"
+# Groups that repeat without an upper bound are possessive: others recurse with each repetition, and a long text would exhaust the stack.
+_TITLES = rf"(?:{_TITLE}\.? )++"
 _PARTICLE = r"(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|zu|ten|ter) "
 #: A word of a name, as in McDonald, O'Brien and Smith-Jones, after any particles and initials.
-_NAME_WORD = rf"(?:{_PARTICLE}|\p{{Lu}}\.? |\p{{Lu}}\.(?=\p{{Lu}}))*(?!{_TITLE}\b)\p{{Lu}}(?:[\p{{L}}\p{{M}}]|-(?=\p{{L}})|['’](?=\p{{Lu}}))++"
+_NAME_WORD = rf"(?:{_PARTICLE}|\p{{Lu}}\.? |\p{{Lu}}\.(?=\p{{Lu}}))*+(?!{_TITLE}\b)\p{{Lu}}(?:[\p{{L}}\p{{M}}]|-(?=\p{{L}})|['’](?=\p{{Lu}}))++"
 
 #: What each kind of entity looks like.  Earlier kinds win where two begin at the same place.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,126}\.[A-Za-z]{2,}",
     "secret": r"\b(?=[0-9A-Za-z]*\d)(?=[0-9A-Za-z]*[A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64}|AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36})\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?![\d-])",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\d])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"(?<![\p{{L}}\p{{N}}]){_TITLES}{_NAME_WORD}(?: {_NAME_WORD})*",
+    "name": rf"(?<![\p{{L}}\p{{N}}]){_TITLES}{_NAME_WORD}(?: {_NAME_WORD})*+",
 }
 
 #: How a woman's name begins.  A name counts with its title, which the surrogate keeps.
-_FEMALE = rf"^(?:{_TITLE}\.? )*(?:{_WOMEN})\.? "
+_FEMALE = rf"^(?:{_TITLE}\.? ){{0,9}}(?:{_WOMEN})\.? "
 
 #: First names for surrogates by gender and script.
 FIRST_NAMES = {

@@ -99,3 +99,13 @@ def test_whole_names_and_later_mentions(spark):
                         found[20]["text"])
     assert text and text[1] == text[4] == text[8] != "John" and text[2] == text[5] == text[7] == text[9] != "Miller" and text[3] == text[6] != "Roe"
     assert found[20]["replaced"] == 7 and found[21]["text"] == rows[-1][1]
+
+
+def test_endless_entities(spark):
+    """Made-up texts in which one entity, or what looks like one, goes on and on."""
+    texts = ["Mr " + "Abel Cain " * 10_000 + "left", "Mr " * 20_000 + "Abel", "Mr " + "A. " * 20_000 + "Abel", "a@" + "b." * 20_000 + "io",
+             "Mr " + "van " * 20_000 + "x", "mail a@b.example.com. Bye"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in replace_private_data(docs, "k").collect()}
+    assert not re.search("Abel|Cain", found[0] + found[2]) and found[0].endswith(" left") and "Abel" not in found[1]
+    assert found[4] == texts[4] and re.fullmatch(r"mail \w@\w\.\w{7}\.com\. Bye", found[5])
