@@ -153,8 +153,7 @@ def keep_known_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], id_
 
     Texts with letters, but too few to tell, stay.
     """
-    letters = F.length(F.regexp_replace(F.substring(text_col, 1, 1000), r"\P{L}+", ""))
-    enough = (F.length(text_col) > 1000) | (letters >= LEAST_LETTERS)
+    enough = F.length(F.regexp_replace(text_col, r"\P{L}+", "")) >= LEAST_LETTERS
     rows = docs.select(F.struct(F.col(id_col).alias("id"), text_digest(text_col).alias("digest"), enough.alias("enough")).alias("row"), F.col(text_col).alias("text"))
     predicted = predict_language(rows, prototypes, "row", "text")
     rejected = predicted.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least_score) & F.col("row.enough"))

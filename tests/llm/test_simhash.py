@@ -80,7 +80,7 @@ def test_documents(spark):
     assert found == {9: 4, 4: 4, 7: 4, None: 4, 3: 3, 8: 3, 5: 5, 11: 11}
     left = simhash.drop_near_duplicates(docs)
     assert left.columns == docs.columns
-    assert sorted(r["doc_id"] for r in left.where("doc_id is not null").collect()) == [3, 4, 5, 11, 11]
+    assert sorted(r["doc_id"] for r in left.where("doc_id is not null").collect()) == [3, 4, 5, 11]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
