@@ -147,17 +147,19 @@ class SpendReview:
     largest single row (``max_spend``, for "any row above 0" rules).  Tables
     that others build on are written once, too.  Without it every table
     aggregates the spend rows directly, which suits a single table.
+    ``spend`` may hold sums already, with ``max_spend`` beside them.
     """
 
     def __init__(self, spend: DataFrame, cfg: ReviewConfig = REVIEW, persist: bool = False):
         self.cfg = cfg
         self.persist = persist
         rows = spend.where(F.col("sector").isNotNull() & (F.col("sector") != ""))
+        rows = rows.select(*BASE_KEYS, "spend", F.col("max_spend" if "max_spend" in spend.columns else "spend").alias("max_spend"))
         if persist:
-            base = rows.groupBy(*BASE_KEYS).agg(F.sum("spend").cast(SPEND).alias("spend"), F.max("spend").alias("max_spend"))
+            base = rows.groupBy(*BASE_KEYS).agg(F.sum("spend").cast(SPEND).alias("spend"), F.max("max_spend").alias("max_spend"))
             self.rows = self._keep(base, "spend-base")
         else:
-            self.rows = rows.select(*BASE_KEYS, "spend", F.col("spend").alias("max_spend"))
+            self.rows = rows
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write a table every review table reads, so later joins see its real (small) size."""
