@@ -1,4 +1,4 @@
-"""What happened to booked slots: delivery rates, slots without a report, disputes between logs, restated reports.
+"""What happened to booked slots: delivery rates and value, claims, slots without a report, disputes between logs, restated reports.
 
 Each job compares finished reconciliations, so it reads the written match
 results instead of numbering a report first.
@@ -15,7 +15,7 @@ from adrecon.config import RECON
 from adrecon.jobs.reconciliation import reconciliation
 from adrecon.operators.matching import SLOT
 from adrecon.plans.reconcile import NOT_AIRED, SHIFTED, Reconciliation
-from adrecon.session import materialize
+from adrecon.session import materialize, work_dir, write_by_folder
 from adrecon.sources.tables import read_table
 
 
@@ -56,6 +56,79 @@ def delivery_rate_by_client(spark: SparkSession, folder: str) -> DataFrame:
                           for c in ("on_time", "shifted", "made_good", "missed")])
 
 
+def _outcomes(r: Reconciliation, layout: str) -> DataFrame:
+    """Each client's reported slots with their ``outcome``: on_time, shifted, made_good or missed."""
+    settled = r.make_goods.where(F.col("consumed_slot_id").isNotNull()).select(
+        "client", F.col("consumed_slot_id").alias("slot_id"), F.lit("made_good").alias("settled"))
+    aired = F.when(F.col("row_id").isNotNull(), F.coalesce(F.when(F.col("shifted").isNotNull(), "shifted"), F.lit("on_time")))
+    return _slots(r).join(settled, ["client", "slot_id"], "left").select(
+        F.lit(layout).alias("layout"), "client", "slot_id", "date", F.coalesce(aired, "settled", F.lit("missed")).alias("outcome"))
+
+
+def _prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Booked length and price of each slot; should a slot have several lines, the dearest counts."""
+    lines = read_table(spark, folder, "slot_prices").groupBy("slot_id").agg(F.max(F.struct("net_price", "format_sec")).alias("line"))
+    return lines.select("slot_id", "line.*")
+
+
+def delivered_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Money booked per log layout, client and month, and how much of it aired on time, shifted, was made good or missed.
+
+    Slots without a known price count as 0 and are counted apart; a make-good counts in the month of the slot it settled.
+    """
+    slots = _outcomes(reconciliation(spark, folder, "A"), "A").unionByName(_outcomes(reconciliation(spark, folder, "B"), "B"))
+    priced = slots.join(_prices(spark, folder), "slot_id", "left")
+    value, seconds = F.coalesce("net_price", F.lit(0)), F.coalesce("format_sec", F.lit(0))
+    total = lambda amount, outcome=None: F.sum(amount if outcome is None else F.when(F.col("outcome") == outcome, amount).otherwise(0))
+    out = priced.groupBy("layout", "client", F.trunc("date", "month").alias("month")).agg(
+        total(value).cast("decimal(18,2)").alias("booked_value"),
+        *[total(value, kind).cast("decimal(18,2)").alias(f"{kind}_value") for kind in ("on_time", "shifted", "made_good", "missed")],
+        total(seconds).cast("bigint").alias("booked_seconds"), total(seconds, "missed").cast("bigint").alias("missed_seconds"),
+        F.count_if(F.col("net_price").isNull()).alias("unpriced_slots"))
+    delivered = F.try_divide((F.col("booked_value") - F.col("missed_value")).cast("double"), F.col("booked_value").cast("double")) * 100
+    return out.select("layout", "client", "month", "booked_value", "on_time_value", "shifted_value", "made_good_value", "missed_value",
+                      delivered.alias("delivered_pct"), "booked_seconds", "missed_seconds", "unpriced_slots")
+
+
+def channel_claims(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Booked slots that no log saw and no make-good settled: what each channel still owes, with the price.
+
+    The claims are written under ``path``, a folder for each channel, and read back.  ``missed_in`` names the
+    logs whose report holds the slot.
+    """
+    a, b = (reconciliation(spark, folder, layout) for layout in ("A", "B"))
+    held = _outcomes(a, "A").unionByName(_outcomes(b, "B")).groupBy("slot_id").agg(
+        F.array_join(F.array_sort(F.collect_set("layout")), "").alias("missed_in"), F.bool_and(F.col("outcome") == "missed").alias("owed"))
+    owed = materialize(spark, held.where("owed").drop("owed"), "owed-slots")
+    booked = lambda r, claims: r.plan.join(claims, "slot_id").select(
+        "slot_id", "missed_in", "brand", "channel_key", "date", "plan_code", "plan_minute")
+    claims = booked(a, owed.where("missed_in <> 'B'")).unionByName(booked(b, owed.where("missed_in = 'B'")))
+    claims = claims.join(_prices(spark, folder), "slot_id", "left").select(*claims.columns, "format_sec", "net_price")
+    path = path or work_dir(spark, "claims")
+    write_by_folder(claims, path, ["channel_key"], ("date", "slot_id"))
+    return spark.read.schema(claims.schema).parquet(path).select(*claims.columns)
+
+
+def campaign_audience(spark: SparkSession, folder: str) -> DataFrame:
+    """Audience that each client's spots reached per channel and month, and what a rating point cost.
+
+    Ratings and costs are those of the layout B log and its report.  Only
+    booked spots with both a rating and a price count towards the cost of a
+    point; points of make-goods and extra spots are also summed apart.
+    """
+    r = reconciliation(spark, folder, "B")
+    ratings = r.airings.groupBy("row_id").agg(F.max(F.nanvl("tm_pct", F.lit(None).cast("double"))).alias("rating"))
+    spots = r.report_rows.where("row_id is not null and client is not null and channel_key is not null")
+    spots = spots.join(ratings, "row_id", "left").join(_prices(spark, folder), "slot_id", "left")
+    price = F.when(F.col("rating").isNotNull(), F.col("net_price"))
+    points = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("rating"))), F.lit(0.0))
+    out = spots.groupBy("client", "channel_key", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("spots"), F.count("rating").alias("rated_spots"), points(F.lit(True)).alias("rating_points"),
+        points(F.col("slot_id").isNull()).alias("unbooked_points"), F.coalesce(F.sum(price), F.lit(0)).cast("decimal(18,2)").alias("cost"),
+        points(price.isNotNull()).alias("paid_points"))
+    return out.withColumn("cost_per_point", F.try_divide(F.col("cost").cast("double"), "paid_points")).drop("paid_points")
+
+
 def unreported_slots(spark: SparkSession, folder: str) -> DataFrame:
     """Booked slots that no layout A report shows, with the first reason that applies.
 

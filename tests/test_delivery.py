@@ -42,6 +42,81 @@ def test_delivery_rates(spark, folder, reports):
             assert got[key][f"{kind}_pct"] == pytest.approx(100 * kinds[kind] / kinds.total())
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, folder, reports):
+    """(layout, client, slot) of every reported slot with its date and what became of it."""
+    found = {}
+    for layout, rows in reports.items():
+        settled = {(r.client, r.slot_id) for r in R.make_good_lag(spark, folder, layout).collect()}
+        for r in rows:
+            if r.slot_id is not None:
+                found[layout, r.client, r.slot_id] = r.date, ("on_time" if r.comment is None else "shifted" if r.row_id is not None
+                                                              else "made_good" if (r.client, r.slot_id) in settled else "missed")
+    return found
+
+
+@pytest.fixture(scope="module")
+def prices(spark, folder):
+    return {r.slot_id: r for r in spark.read.parquet(f"{folder}/slot_prices.parquet").orderBy("slot_id", F.asc_nulls_first("net_price")).collect()}
+
+
+def test_delivered_value(spark, folder, outcomes, prices):
+    want = defaultdict(Counter)
+    for (layout, client, slot), (date, kind) in outcomes.items():
+        line = prices.get(slot)
+        value, seconds = (line and line.net_price) or 0, (line and line.format_sec) or 0
+        want[layout, client, date.replace(day=1)].update({
+            "booked_value": value, f"{kind}_value": value, "booked_seconds": seconds, "missed_seconds": seconds * (kind == "missed"),
+            "unpriced_slots": line is None or line.net_price is None})
+    rows = D.delivered_value(spark, folder).collect()
+    assert len(rows) == len(want)
+    for r in rows:
+        sums = want[r.layout, r.client, r.month]
+        names = [c for c in r.asDict() if c.endswith(("_value", "_seconds", "_slots"))]
+        assert {c: r[c] for c in names} == {c: sums[c] for c in names}
+        share = 100 * float((r.booked_value - r.missed_value) / r.booked_value) if r.booked_value else None
+        assert r.delivered_pct == (None if share is None else pytest.approx(share))
+
+
+def test_channel_claims(spark, folder, outcomes, prices):
+    held = defaultdict(list)
+    for (layout, _, slot), (_, kind) in outcomes.items():
+        held[slot].append((layout, kind))
+    want = {slot: "".join(sorted({layout for layout, _ in found})) for slot, found in held.items() if all(k == "missed" for _, k in found)}
+    rows = D.channel_claims(spark, folder).collect()
+    assert want and len(rows) == len(want) and {r.slot_id: r.missed_in for r in rows} == want
+    plan = {r.slot_id: r for r in R.plan_conform(spark, folder).collect()}
+    for r in rows:
+        line, slot = prices.get(r.slot_id), plan[r.slot_id]
+        assert (r.date, r.plan_code, r.plan_minute) == (slot.date, slot.plan_code, slot.plan_minute)
+        assert (r.net_price, r.format_sec) == ((line.net_price, line.format_sec) if line else (None, None))
+
+
+def test_campaign_audience(spark, folder, reports, prices):
+    rating = {r.row_id: r.tm_pct for r in spark.read.parquet(f"{folder}/airing_log_b.parquet").collect()}
+    want = defaultdict(lambda: defaultdict(float))
+    for r in reports["B"]:
+        if r.row_id is None or r.client is None or r.channel_key is None:
+            continue
+        sums, points, line = want[r.client, r.channel_key, r.date.replace(day=1)], rating[r.row_id], prices.get(r.slot_id)
+        sums["spots"] += 1
+        if points is None or points != points:
+            continue
+        sums["rated_spots"] += 1
+        sums["rating_points"] += points
+        sums["unbooked_points"] += points * (r.slot_id is None)
+        if line and line.net_price is not None:
+            sums["cost"] += float(line.net_price)
+            sums["paid"] += points
+    rows = D.campaign_audience(spark, folder).collect()
+    assert len(rows) == len(want)
+    for r in rows:
+        sums = want[r.client, r.channel_key, r.month]
+        assert {c: float(r[c]) for c in r.asDict() if c in ("spots", "rated_spots", "rating_points", "unbooked_points", "cost")} == pytest.approx(
+            {c: sums[c] for c in ("spots", "rated_spots", "rating_points", "unbooked_points", "cost")})
+        assert r.cost_per_point == (pytest.approx(sums["cost"] / sums["paid"]) if sums["paid"] else None)
+
+
 def test_delivery_summary_counts_every_comment(spark, folder, reports):
     got = R.client_delivery_summary(spark, folder).collect()
     comments = Counter(r.comment for r in reports["B"])
