@@ -89,3 +89,26 @@ def test_groups_large_or_not_get_the_same_decisions(spark, monkeypatch):
         monkeypatch.setattr("adrecon.llm.exact_dedup.LARGE_GROUPS", most)
         decisions.append(sorted(map(tuple, exact_duplicates(docs).collect()), key=repr))
     assert decisions[0] == decisions[1] == decisions[2]
+
+
+def test_equal_texts_share_a_shard(spark):
+    rows = [(i, f"{i} " * (1 + i % 31)) for i in range(3000)]
+    rows += [(10_000 * (g + 1) + i, f"copied text number {g} " * 3) for g in range(12) for i in range(300)]
+    rows += [(900_000 + i, "copied far too often for a single shard") for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    shards, slots, sizes = defaultdict(set), defaultdict(list), defaultdict(int)
+    texts = dict(rows)
+    for r in balanced_shards(docs, 8).collect():
+        shards[texts[r["doc_id"]]].add(r["shard"])
+        slots[r["shard"]].append(r["slot"])
+        sizes[r["shard"]] += r["size"]
+    assert [t for t, s in shards.items() if len(s) > 1] == ["copied far too often for a single shard"]
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and sum(map(len, slots.values())) == len(rows)
+    assert max(sizes.values()) - min(sizes.values()) <= 0.03 * sum(sizes.values()) / 8
+
+
+def test_shards_filled_by_single_groups(spark):
+    docs = spark.createDataFrame([(i, "abcd"[i % 4] * 9) for i in range(40)], "doc_id long, text string")
+    found = balanced_shards(docs, 4).collect()
+    assert sorted((r["shard"], r["slot"]) for r in found) == [(s, n) for s in range(4) for n in range(10)]
+    assert len({(r["text_crc32"], r["shard"]) for r in found}) == 4
