@@ -28,8 +28,10 @@ LEAST_WORDS = 8
 LEAST_PAGES = 3
 LEAST_SHARE = 0.25
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: An attribute's value.  A quote opens a string only right after the equals sign; elsewhere it is a character like others.
+_VALUE = r"""\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)"""
+_TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>=]++|={_VALUE}|=)*+)>""", re.S)
+_ATTRIBUTE = re.compile(rf"""([^\s=/>]++)(?:\s*+=({_VALUE}))?+""")
 
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe"}
 _AROUND = {"nav", "aside", "form", "footer", "menu", "dialog", "button", "select", "svg"}
@@ -63,6 +65,13 @@ _AROUND_NAMES = {
 #: With one of these a class tells of the page's state, as in "no-sidebar" and "comments-open", not what the element is.
 _STATES = {"no", "not", "has", "have", "with", "without", "open", "opened", "closed", "enabled", "disabled"}
 
+#: Words that say which part of such an element a name means, as in "share-buttons" and "comment-list".
+_PART_NAMES = {
+    "area", "bar", "block", "box", "button", "buttons", "container", "content", "form", "group", "icons", "inner", "item", "items",
+    "label", "link", "links", "list", "media", "post", "posts", "article", "articles", "section", "slot", "stories", "title", "unit",
+    "widget", "wrap", "wrapper",
+}
+
 ARTICLE, MAIN, OPEN, AROUND = "article", "main", "open", "around"
 
 
@@ -104,7 +113,7 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
             ending = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
             at = ending.end() if ending else len(html)
             continue
-        marked = not closing and (name in _AROUND or name == "header" and elements[-1][1] != ARTICLE or _marked_around(name, tag[3]))
+        marked = not closing and (name in _AROUND or name == "header" and elements[-1][1] != ARTICLE or _marked_around(name, tag[3], elements[-1][1] == ARTICLE))
         if name in _BLOCK or marked:
             close_block()
         elif name == "br":
@@ -177,13 +186,19 @@ def _settle(blocks: list[tuple[str, tuple[int, ...], str]], marks: list[str], ti
     return [(shown if kind == text_kind and len(around) == depth else AROUND, text) for kind, around, text in blocks]
 
 
-def _marked_around(name: str, attributes: str) -> bool:
+def _marked_around(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether a class, id or role says that the element isn't the article's.
+
+    One word of a name is enough outside an article.  Inside one the whole name must say so: "search-results" may be its subject.
+    """
     if name in ("html", "body", "main", "article") or "=" not in attributes:
         return False
-    for found in _NAMED.finditer(attributes):
-        for given in (found[1] or found[2] or found[3] or "").lower().split():
-            words = set(re.split(r"[^a-z0-9]+", given))
-            if words & _AROUND_NAMES and not words & _STATES:
+    for attribute, value in _ATTRIBUTE.findall(attributes):
+        if attribute.lower() not in ("class", "id", "role"):
+            continue
+        for given in value.strip().strip("\"'").lower().split():
+            words = {w for w in re.split(r"[^a-z0-9]+", given) if w and not w.isdigit()}
+            if words & _AROUND_NAMES and not words & _STATES and (not in_article or words <= _AROUND_NAMES | _PART_NAMES):
                 return True
     return False
 

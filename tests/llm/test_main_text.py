@@ -63,3 +63,15 @@ def test_texts_that_few_pages_of_a_host_share_stay(spark):
     found = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
     assert all(found[i] == ("Summary\n\n" if i < 6 else "") + stories[i] for i in range(40))
     assert all(found[100 + i] == found[0] for i in range(60)) and all(found[200 + i] == stories[9] for i in range(5))
+
+
+def test_quotes_in_attributes():
+    for page in ("<p title=it's>One</p><p>Two don't</p>", '<p title="5"" >One</p><p>Two don\'t</p>', "<p title='>' data-id=search>One<p>Two don't",
+                 '<p title="class=ad">One</p><p class= "">Two don\'t</p><p class = ad>Buy</p>'):
+        assert main_text_of(page, set()) == "One\n\nTwo don't", page
+
+
+def test_names_inside_an_article_must_say_it_whole():
+    page = ("<article><section class=search-results>We searched.</section><p class='related-work'>Others did, too.</p>"
+            "<div class=share-buttons>Post it</div><div class='comment-list-2'>Me too</div><div class='box ad'>Buy</div></article>")
+    assert main_text_of(page, set()) == "We searched.\n\nOthers did, too."
