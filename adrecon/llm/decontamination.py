@@ -7,7 +7,9 @@ the threshold alone, so only postings of the other words are read; a piece
 stays a candidate if what it has so far and the most that its block could add
 reach the threshold; only candidates are scored in full.  A piece that passes
 is checked against the document: both the item's question and its answer must
-occur in it word by word.
+occur in it word by word.  Items of a few words, too short for a score to mean
+anything, are looked up by their exact sequence of words.  Characters of scripts
+that put no spaces between words count as a word each.
 """
 
 from __future__ import annotations
@@ -36,8 +38,14 @@ THRESHOLD = 0.5
 #: Share of the question's and of the answer's word triples that the document must have.
 LEAST_OVERLAP = 0.6
 
+#: Items with fewer words are looked up by their exact sequence.
+LEAST_SCORED_WORDS = 6
+
 #: Items with fewer words can't be told from ordinary prose and are left out.
-LEAST_ITEM_WORDS = 6
+LEAST_ITEM_WORDS = 3
+
+#: Characters of scripts without spaces between words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 #: Items indexed at a time, which bounds the index that every executor holds.
 INDEX_ITEMS = 20_000
@@ -56,21 +64,45 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
+def _spaced(texts: pa.Array) -> pa.Array:
+    """The texts with a space on both sides of every character that is a word of its own."""
+    texts = pc.fill_null(texts, "")
+    unspaced = pc.match_substring_regex(texts, UNSPACED)
+    if not pc.any(unspaced).as_py():
+        return texts
+    return pc.replace_with_mask(texts, unspaced, pc.replace_substring_regex(texts.filter(unspaced), f"({UNSPACED})", r" \1 "))
+
+
+def _sequences(codes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of so many codes."""
+    keys = np.zeros(max(len(codes) - length + 1, 0), np.uint64)
+    for i in range(length):
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + codes[i:i + len(keys)].astype(np.uint64) + np.uint64(1)
+    return keys
+
+
 class ItemIndex:
     """BM25 index of one lot of benchmark items."""
 
     def __init__(self, items: list[tuple[object, str]], threshold: float = THRESHOLD):
-        texts = [re.split(r"(?<=[.!?:])\s+|\n+", text.strip()) for _, text in items]
-        words_of = lambda text: [w for w in plain(split_words(pa.array([text]))[0]).to_pylist() if w]
+        texts = [re.split(r"(?<=[.!?:])\s+|(?<=[。！？：])\s*(?=\S)|\n+", text.strip()) for _, text in items]
+        words_of = lambda text: [w for w in plain(split_words(_spaced(pa.array([text])))[0]).to_pylist() if w]
         # The last sentence is the answer, what comes before it the question.
         parts = [(words_of(" ".join(s[:-1])), words_of(s[-1])) for s in texts]
-        kept = [i for i, (q, a) in enumerate(parts) if len(q) + len(a) >= LEAST_ITEM_WORDS]
+        kept = [i for i, (q, a) in enumerate(parts) if len(q) + len(a) >= LEAST_SCORED_WORDS]
+        short = [i for i, (q, a) in enumerate(parts) if LEAST_ITEM_WORDS <= len(q) + len(a) < LEAST_SCORED_WORDS]
         number: dict[str, int] = {}
-        for i in kept:
+        for i in (*kept, *short):
             for w in (*parts[i][0], *parts[i][1]):
                 number.setdefault(w, len(number))
         self.vocabulary = pa.array(list(number), pa.string())
-        self.ids = [items[i][0] for i in kept]
+        self.ids = [items[i][0] for i in (*kept, *short)]
+        #: Numbers of the short items by their sequence of words, which several may share.
+        self.short: dict[tuple[int, ...], list[int]] = defaultdict(list)
+        for at, i in enumerate(short, len(kept)):
+            self.short[tuple(number[w] for part in parts[i] for w in part)].append(at)
+        self.short_keys = {n: np.unique(np.concatenate([_sequences(np.array(s), n) for s in self.short if len(s) == n]))
+                           for n in {len(s) for s in self.short}}
         coded = [tuple([number[w] for w in part] for part in parts[i]) for i in kept]
         #: Of question and answer the length of the word runs compared, and the runs.
         self.parts = [[(n := min(3, len(part)), _runs(part, n)) for part in both if part] for both in coded]
@@ -119,12 +151,13 @@ class ItemIndex:
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float, float]]:
         """(text number, item number, score, question overlap, answer overlap) of each item found."""
-        words, of = split_words(texts)
+        words, of = split_words(_spaced(texts))
         words = plain(words)
         some = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
         codes, of = numbers_in(words, self.vocabulary)[some], of[some]
         if not len(codes) or not self.ids:
             return
+        yield from self._short_items(codes, of)
         begins = np.searchsorted(of, np.arange(len(texts) + 1))
         # Cells of PIECE_WORDS words; a passage is two neighbouring cells, and an empty cell parts the texts.
         cells_of_text = (np.diff(begins) + PIECE_WORDS - 1) // PIECE_WORDS + 1
@@ -146,6 +179,15 @@ class ItemIndex:
                 overlaps = [len(part & runs[n]) / len(part) for n, part in self.parts[item]]
                 yield text, item, score, overlaps[0], overlaps[-1]
 
+    def _short_items(self, codes: np.ndarray, of: np.ndarray) -> Iterator[tuple[int, int, float, float, float]]:
+        found = set()
+        for length, keys in self.short_keys.items():
+            for at in np.flatnonzero(np.isin(_sequences(codes, length), keys)):
+                if of[at] == of[at + length - 1]:
+                    found.update((int(of[at]), item) for item in self.short.get(tuple(codes[at:at + length].tolist()), ()))
+        for text, item in sorted(found):
+            yield text, item, 1.0, 1.0, 1.0
+
     def _candidates(self, cell: np.ndarray, codes: np.ndarray) -> Iterator[tuple[int, int]]:
         """Passages, by their first cell, and pieces that may reach the threshold in them."""
         pieces, terms = len(self.item_of), len(self.vocabulary)
@@ -185,8 +227,9 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     Columns: the document's id, the item's id, ``score`` (best passage's share
     of the item's own BM25 score), ``question_overlap`` and ``answer_overlap``.
-    Null texts and null or very short items match nothing; rows that repeat an
-    id give repeated rows.  The benchmark is indexed in lots of about
+    Null texts, null items and items of one or two words match nothing; an item
+    of three to five words must occur as it is.  Rows that repeat an id give
+    repeated rows.  The benchmark is indexed in lots of about
     ``index_items`` items, each held in memory once per worker.
     """
     spark = docs.sparkSession

@@ -35,3 +35,14 @@ def test_planted_items_are_found_and_nothing_else(spark):
     assert left.columns == docs.columns
     assert not {d for d, _ in planted} & {r["doc_id"] for r in left.collect()} and left.count() >= 304 - len(planted)
     assert find_contaminated(docs, benchmark.limit(0)).count() == find_contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese = "下列哪一座城市是法国的首都，并且位于塞纳河畔？请从四个选项中选择正确的答案。答案是巴黎。"
+    items = [(1, "Who wrote Faust? Goethe."), (2, chinese), (3, "ใครเขียนเรื่องนี้"), (4, "Goethe."), (5, "who wrote faust, Goethe"), (6, "法国的首都")]
+    texts = {1: "Quiz night: “Who wrote Faust?” Goethe. Next one.", 2: "Who wrote Faust? Not Goethe.", 3: f"前言。{chinese}后记", 4: "法国的首都是巴黎",
+             5: "then Who wrote", 6: "Faust? Goethe. And so on", 7: "เรารู้ว่าใครเขียนเรื่องนี้แล้ว"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_contaminated(docs, benchmark).collect()}
+    assert found == {(1, 1), (1, 5), (3, 2), (3, 6), (4, 6), (7, 3)}
