@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,9 +58,13 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     return licences.scan_licences(read(spark, folder, "documents"))
 
 
-def documents_without_private_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with surrogates in place of personal data and secrets."""
-    return private_data.replace_private_data(read(spark, folder, "documents"), key="corpus surrogates, first edition")
+def documents_without_private_data(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document with surrogates in place of personal data and secrets.
+
+    Who knows ``key`` can test guesses against the surrogates, so keep it secret.
+    Without one, a random key is drawn that serves this call alone.
+    """
+    return private_data.replace_private_data(read(spark, folder, "documents"), key=key or secrets.token_hex(32))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

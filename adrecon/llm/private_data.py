@@ -68,9 +68,27 @@ def _draw(seed: Column, number) -> Column:
     return F.pmod(F.xxhash64(seed, F.lit(number) if isinstance(number, int) else number), F.lit(2**31))
 
 
+def _card_check_digit(start: Column) -> Column:
+    """The last digit that makes a card number valid (Luhn): from the right, every other digit counts twice."""
+    digits = F.split(F.reverse(F.regexp_replace(start, r"\D", "")), "")
+    twice = lambda d: d * 2 - F.when(d > 4, 9).otherwise(0)
+    weighed = F.transform(digits, lambda c, i: F.when(i % 2 == 0, twice(c.cast("int"))).otherwise(c.cast("int")))
+    return F.pmod(-F.aggregate(weighed, F.lit(0), lambda total, d: total + d), F.lit(10)).cast("string")
+
+
+def _iban_check_digits(country: Column, account: Column) -> Column:
+    """The two digits after the country code: the whole, read as one number with A as 10, must leave 1 when divided by 97."""
+    characters = F.split(F.concat(F.regexp_replace(account, " ", ""), country, F.lit("00")), "")
+    value = lambda c: F.when(c.rlike(r"^\d$"), c.cast("int")).otherwise(F.ascii(c) - 55)
+    rest = F.aggregate(characters, F.lit(0), lambda total, c: (total * F.when(c.rlike(r"^\d$"), 10).otherwise(100) + value(c)) % 97)
+    return F.lpad((98 - rest).cast("string"), 2, "0")
+
+
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     """The entity's replacement: same kind, length and punctuation, other characters.
 
+    Card and bank account numbers have valid check digits and keep the card's
+    first digit and the account's country.
     A family name gets the same replacement with and without a first name
     before it.  Every eighth attempt adds a character, so that formats with few
     possible values don't run out of them.
@@ -95,6 +113,10 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     email = F.concat(added("abcdefghijklmnop"), F.left(same_format, F.length(entity) - F.length(domain_end)), domain_end)
     country = F.regexp_extract(entity, r"^\+\d{1,3}(?=\D)", 0)
     phone = F.concat(country, F.right(same_format, F.length(entity) - F.length(country)), added("0123456789012345"))
+    card = F.concat(F.left(entity, F.lit(1)), F.substring(same_format, F.lit(2), F.length(entity) - 2))
+    card = F.concat(card, _card_check_digit(card))
+    bank, account = F.left(entity, F.lit(2)), F.substring(same_format, F.lit(5), F.length(entity))
+    iban = F.concat(bank, _iban_check_digits(bank, account), account)
     octets = F.concat_ws(".", *[(_draw(seed, n) % (223 if n == 0 else 254) + 1).cast("string") for n in range(4)])
 
     title = F.regexp_extract(entity, f"^{_TITLES}", 0)
@@ -112,7 +134,7 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
         by_script.append(F.concat(title, F.when(has_first, F.concat(first, F.lit(" "))).otherwise(""), last))
     name = F.when(entity.rlike(r"\p{IsCyrillic}"), by_script[0]).otherwise(by_script[1])
     return F.when(kind == "email", email).when(kind == "phone", phone).when(kind == "ip", octets) \
-        .when(kind == "name", name).otherwise(same_format)
+        .when(kind == "card", card).when(kind == "iban", iban).when(kind == "name", name).otherwise(same_format)
 
 
 def _kind(entity: Column) -> Column:

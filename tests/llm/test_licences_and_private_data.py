@@ -109,3 +109,19 @@ def test_endless_entities(spark):
     found = {r["doc_id"]: r["text"] for r in replace_private_data(docs, "k").collect()}
     assert not re.search("Abel|Cain", found[0] + found[2]) and found[0].endswith(" left") and "Abel" not in found[1]
     assert found[4] == texts[4] and re.fullmatch(r"mail \w@\w\.\w{7}\.com\. Bye", found[5])
+
+
+def test_surrogate_numbers_have_valid_check_digits(spark):
+    """Made-up card and account numbers."""
+    rows = [(i, f"{4 + i % 2}{i:03d} 1111 2222 {3000 + i}") for i in range(100)] + [(200 + i, f"GB82 WEST 1234 5698 {i:04d} 32") for i in range(100)]
+    found = {r["doc_id"]: r["text"] for r in replace_private_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    assert len(set(found.values())) == 200
+    for i, text in rows:
+        new = found[i]
+        assert new != text and len(new) == len(text)
+        if i < 200:
+            digits = [int(c) for c in reversed(new.replace(" ", ""))]
+            assert new[0] == text[0] and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        else:
+            compact = new.replace(" ", "")
+            assert new.startswith("GB") and int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
