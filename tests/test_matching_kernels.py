@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from adrecon.config import RECON
 from adrecon.operators.backlog import EXTRA, MAKE_GOOD, MAKE_GOOD_FAR, Backlog, settle, settle_make_goods
-from adrecon.operators.matching import align, match_day, match_spots
+from adrecon.operators.matching import AIRING, SLOT, _match_partition, align, match_day, match_spots
 
 
 def _assign(air, slots, air_code=None, slot_code=None, positional=False):
@@ -223,3 +226,27 @@ def test_nearest_free_slot_matches_a_search_of_all(air, slots):
             nearest = min(free, key=lambda j: (abs(slots[j] - minute) if slots[j] is not None else 10**9, j))
             assert (assign[i], method[i]) == (nearest, "nearest")
             free.remove(nearest)
+
+
+def test_days_cut_by_batches_are_matched_whole():
+    pick = random.Random(4)
+    rows = []
+    for day in range(12):
+        for kind in (AIRING, SLOT):
+            minutes = sorted(pick.choices(range(360, 1800), k=pick.randrange(5)))
+            rows += [("c", "2M" if day < 6 else None, day // 2 if day < 6 else day, kind, 100 * len(rows) + i, m, None, f"{kind}{m}")
+                     for i, m in enumerate(minutes)]
+    rows.sort(key=lambda r: (r[1] is not None, r[2], r[3], r[5]))
+    columns = dict(zip(["client", "channel_key", "date", "kind", "id", "minute", "code", "label"], zip(*rows)))
+    table = pa.table({name: pa.array(values, pa.string() if name in ("client", "channel_key", "code", "label") else pa.int64())
+                      for name, values in columns.items()})
+
+    def matched(size):
+        return [r for b in _match_partition(iter(table.to_batches(size)), False, False, RECON) for r in b.to_pylist()]
+
+    whole = matched(len(rows))
+    assert [r["id"] for r in whole] == list(columns["id"]) and any(r["partner"] for r in whole)
+    for size in range(1, 8):
+        assert matched(size) == whole
+    partner = {r["id"]: r["partner"] for r in whole if r["partner"] is not None}
+    assert all(partner[partner[i]] == i for i in partner)
