@@ -8,6 +8,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from adrecon.plans import conform
+from adrecon.session import write_table
 from adrecon.sources.workbooks import read_plan_workbooks
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -128,3 +129,12 @@ def test_blank_and_null_names_are_written_apart(spark, scratch_dir):
     write_by_folder(spark.createDataFrame(rows, "client string, channel_key string, seq int"), path, ["client", "channel_key"])
     back = spark.read.parquet(path).select("client", "channel_key", "seq")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_a_new_table_is_written_at_once_and_an_old_one_by_partition(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "table")
+    write_table(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), path, ["k"])
+    # Spark leaves its mark of success in the table's own folder only if it didn't replace partitions one by one.
+    assert os.path.exists(os.path.join(path, "_SUCCESS"))
+    write_table(spark.createDataFrame([("b", 3), ("c", 4)], "k string, v int"), path, ["k"])
+    assert sorted(map(tuple, spark.read.parquet(path).select("k", "v").collect())) == [("a", 1), ("b", 3), ("c", 4)]
