@@ -138,6 +138,20 @@ def _growth(new: Column, old: Column) -> Column:
 
 BASE_KEYS = ["sector", "year", "month", "media", "support", "brand"]
 
+#: Most rows that differ in their keys, so a task that sums this many holds nearly as many sums, some 100 MB.
+ROWS_PER_TASK = 250_000
+
+
+def summed(rows: DataFrame) -> DataFrame:
+    """Spend summed per ``BASE_KEYS``, with the largest single row; ``rows`` has ``spend`` and ``max_spend``.
+
+    Rows are dealt out by their keys first, to more tasks the more rows there
+    are.  Summing where they are read would save little and hold the sums of a whole file split in memory.
+    """
+    tasks = max(-(-rows.count() // ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *BASE_KEYS).groupBy(*BASE_KEYS).agg(
+        F.sum("spend").cast(SPEND).alias("spend"), F.max("max_spend").alias("max_spend"))
+
 
 class SpendReview:
     """Review tables of every sector of a conformed spend DataFrame.
@@ -156,8 +170,7 @@ class SpendReview:
         rows = spend.where(F.col("sector").isNotNull() & (F.col("sector") != ""))
         rows = rows.select(*BASE_KEYS, "spend", F.col("max_spend" if "max_spend" in spend.columns else "spend").alias("max_spend"))
         if persist:
-            base = rows.groupBy(*BASE_KEYS).agg(F.sum("spend").cast(SPEND).alias("spend"), F.max("max_spend").alias("max_spend"))
-            self.rows = self._keep(base, "spend-base")
+            self.rows = self._keep(summed(rows), "spend-base")
         else:
             self.rows = rows
 

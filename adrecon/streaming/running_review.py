@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrecon.plans import commentary
-from adrecon.plans.review import BASE_KEYS, SPEND, SpendReview, conform_spend
+from adrecon.plans.review import SpendReview, conform_spend, summed
 from adrecon.session import write_by_folder
 from adrecon.streaming.stored_runs import StoredRuns
 
@@ -48,7 +48,7 @@ class RunningReview(StoredRuns):
             return
         part = str(time.time_ns())
         rows = conform_spend(raw).where("sector <> ''")
-        self._store(_summed(rows.withColumn("max_spend", F.col("spend"))), "cube", part)
+        self._store(summed(rows.withColumn("max_spend", F.col("spend"))), "cube", part)
         new = self.spark.read.schema("sector string, bucket int").parquet(self._path("cube", f"part={part}"))
         touched = new.select("sector").distinct().persist()
         buckets = [r[0] for r in new.select("bucket").distinct().collect()]
@@ -59,7 +59,7 @@ class RunningReview(StoredRuns):
                 write_by_folder(table(review), self._path(name), ["sector"])
         touched.unpersist()
         if len(self.state["cube"]) > PARTS_APART:
-            self._store(_summed(self._stored("cube").drop("bucket")), "cube", f"{part}-all", instead=True)
+            self._store(summed(self._stored("cube").drop("bucket")), "cube", f"{part}-all", instead=True)
         if batch is not None:
             self.state["batch"] = batch
         self._save_progress()
@@ -69,7 +69,3 @@ class RunningReview(StoredRuns):
         schema = REVIEW_TABLES[name][0]
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self._path(name)).drop("sector_folder")
-
-
-def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*BASE_KEYS).agg(F.sum("spend").cast(SPEND).alias("spend"), F.max("max_spend").alias("max_spend"))

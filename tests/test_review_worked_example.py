@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from adrecon.plans import commentary as C
+from adrecon.plans import review
 from adrecon.plans.review import SpendReview, conform_spend, select_segments
 
 SCHEMA = ("secteur string, sous_secteur string, anp int, moisp int, media string, supportp string, "
@@ -170,3 +171,14 @@ def test_selections_are_reviewed_apart(spark):
     got = {tuple(json.loads(r.sector)): (r.total_last, r.total_prev) for r in review.segment_kpis.collect()}
     assert got == {("S", "S"): (9_000_000, 1_000_000), ("S", "x"): (2_000_000, 1_000_000),
                    ("S", "x + y"): (5_000_000, 1_000_000), ("S", "y + x"): (5_000_000, 1_000_000)}
+
+
+def test_spend_is_summed_by_more_tasks_the_more_rows_there_are(spark, monkeypatch):
+    monkeypatch.setattr(review, "ROWS_PER_TASK", 10)
+    rows = spark.createDataFrame([("s", 2025, 1, "TV", "2M", str(i % 150), Decimal(i), Decimal(i)) for i in range(200)],
+                                 "sector string, year int, month int, media string, support string, brand string, "
+                                 "spend decimal(18,2), max_spend decimal(18,2)")
+    sums = review.summed(rows)
+    assert sums.rdd.getNumPartitions() == 20
+    got = {r["brand"]: (r["spend"], r["max_spend"]) for r in sums.collect()}
+    assert got == {str(i): (i, i) if i >= 50 else (2 * i + 150, i + 150) for i in range(150)}
