@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from adrecon.config import RECON
 from adrecon.jobs.reconciliation import reconciliation
 from adrecon.operators.matching import SLOT
+from adrecon.plans import conform
 from adrecon.plans.reconcile import NOT_AIRED, SHIFTED, Reconciliation
 from adrecon.session import materialize, work_dir, write_by_folder
 from adrecon.sources.tables import read_table
@@ -175,9 +176,13 @@ def report_restatements(spark: SparkSession, folder: str, sent_on: dt.date | Non
     log, plan = read_table(spark, folder, "airing_log_a"), read_table(spark, folder, "plan_cells")
     sent_on = sent_on or log.agg(F.max("datep")).first()[0]
     cutoff = sent_on - dt.timedelta(days=1) if sent_on else None
-    received = log.where(F.to_date("received_at") <= F.lit(sent_on).cast("date"))
-    versions = [_entries(Reconciliation(spark, rows, plan, "A", cutoff), name)
-                for name, rows in (("sent", received), ("current", log))]
+    sent, current = (Reconciliation(spark, log, plan, "A", cutoff) for _ in range(2))
+    # Both reports hold every row of theirs up to the cutoff, so the log is conformed and the plan checked once for both.
+    airings = materialize(spark, conform.conform_airings_a(log, current.window, carry=["received_at"]), "airings-A")
+    received = airings.where(F.to_date("received_at") <= F.lit(sent_on).cast("date"))
+    vars(current).update(airings=airings)
+    vars(sent).update(airings=received, checked_plan=current.checked_plan)
+    versions = [_entries(sent, "sent"), _entries(current, "current")]
 
     def of(version: str) -> Column:
         return F.max(F.when(F.col("version") == version, F.struct("date", "channel_key", "plan_code", "comment"))).alias(version)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adrecon.jobs import delivery as D
 from adrecon.jobs import reconciliation as R
+from adrecon.plans import conform
 
 MADE_GOOD = ("Compensation", "Compensation (loin)")
 
@@ -187,3 +188,20 @@ def test_client_summary_counts_every_outcome_of_the_report(spark, folder, report
     rows = R.client_delivery_summary(spark, folder).collect()
     got = Counter({(r["client"], r["channel_key"], r["month"], c): r[c] for r in rows for c in ("on_time", *columns.values()) if r[c]})
     assert want and got == want
+
+
+def test_restatements_conform_the_log_and_check_the_plan_once(spark, scratch_dir, monkeypatch):
+    """Made up: the spot that took the slot of 5 March arrives after the report of 7 March was sent."""
+    log = [(1, "2026-03-05 23:00:00", "2026-03-05", "2M", "09:00:00", "Acme"), (2, "2026-03-09 08:00:00", "2026-03-05", "2M", "20:31:00", "Acme"),
+           (3, "2026-03-07 23:00:00", "2026-03-07", "2M", "20:31:00", "Acme")]
+    plan = [(11, "w", "Acme 2M", 2, "05/03/2026", "0900"), (12, "w", "Acme 2M", 3, "05/03/2026", "2030")]
+    spark.createDataFrame(log, "row_id long, received_at string, datep string, supportp string, heurep string, marque string").withColumns(
+        {"received_at": F.col("received_at").cast("timestamp_ntz"), "datep": F.col("datep").cast("date")}).write.parquet(f"{scratch_dir}/airing_log_a.parquet")
+    spark.createDataFrame(plan, "slot_id long, workbook string, sheet_name string, row_no int, date_raw string, plan_code string").write.parquet(
+        f"{scratch_dir}/plan_cells.parquet")
+    calls = []
+    for name in ("conform_airings_a", "check_plan"):
+        monkeypatch.setattr(conform, name, lambda *a, f=getattr(conform, name), name=name, **kw: calls.append(name) or f(*a, **kw))
+    got = D.report_restatements(spark, scratch_dir).select("kind", "entry_id", "change").collect()
+    assert sorted(map(tuple, got)) == [("airing", 2, "added"), ("not_aired", 12, "removed")]
+    assert sorted(calls) == ["check_plan", "conform_airings_a"]
