@@ -20,7 +20,7 @@ from adrecon.functions.times import broadcast_minute, fraction_air_seconds, text
 from adrecon.operators.matching import AIRING
 from adrecon.plans import conform
 from adrecon.plans.reconcile import REPORT_COLUMNS, REPORT_COLUMNS_B, Reconciliation
-from adrecon.session import materialize, work_dir, write_by_folder, write_table
+from adrecon.session import materialize, read_by_folder, work_dir, write_by_folder, write_table
 from adrecon.sources.exports import load_log_exports
 from adrecon.sources.tables import read_table
 
@@ -305,8 +305,7 @@ def write_report(spark: SparkSession, report: DataFrame, path: str, columns: lis
 
 
 def read_report(spark: SparkSession, path: str, columns: list[str], schema) -> DataFrame:
-    back = (spark.read.option("basePath", path).schema(schema).parquet(path))
-    return back.select(*columns)
+    return read_by_folder(spark, path, schema).select(*columns)
 
 
 def report_write(spark: SparkSession, folder: str, layout: str = "A") -> DataFrame:

@@ -138,3 +138,34 @@ def test_a_new_table_is_written_at_once_and_an_old_one_by_partition(spark, scrat
     assert os.path.exists(os.path.join(path, "_SUCCESS"))
     write_table(spark.createDataFrame([("b", 3), ("c", 4)], "k string, v int"), path, ["k"])
     assert sorted(map(tuple, spark.read.parquet(path).select("k", "v").collect())) == [("a", 1), ("b", 3), ("c", 4)]
+
+
+def test_new_table_has_one_file_a_folder_and_usual_folder_names(spark, scratch_dir):
+    """Nothing but its rows is written for a folder, and Spark finds the same folders to replace later."""
+    from adrecon.session import read_by_folder, write_by_folder, write_table
+
+    clients = ["Café 50%", "a/b:c", "l'Eau = \"x\"?", "tab\there", "[z]{y}^\\*#", " ", "", None]
+    rows = spark.createDataFrame([(c, k, i) for c in clients for k in ("2M", None) for i in range(3)], "client string, channel_key string, seq int")
+    new, usual = os.path.join(scratch_dir, "new"), os.path.join(scratch_dir, "usual")
+    write_by_folder(rows.repartition(1), new, ["client", "channel_key"], ("seq",))
+    name = lambda k: F.coalesce(F.concat(F.lit("_"), F.col(k)), F.lit("none")).alias(f"{k}_folder")
+    write_table(rows.select("*", name("client"), name("channel_key")), usual, ["client_folder", "channel_key_folder"])
+
+    def folders(path):
+        return {os.path.relpath(d, path): files for d, _, files in os.walk(path) if "channel_key_folder=" in d}
+
+    assert folders(new).keys() == folders(usual).keys()
+    assert {len(files) for files in folders(new).values()} == {1}
+    assert sorted(map(str, read_by_folder(spark, new, rows.schema).select(*rows.columns).collect())) == sorted(map(str, rows.collect()))
+
+    write_by_folder(rows.where("client = 'a/b:c' and seq = 1"), new, ["client", "channel_key"], ("seq",))
+    left = read_by_folder(spark, new, rows.schema)
+    assert left.count() == rows.count() - 4 and left.where("client = 'a/b:c'").count() == 2
+
+
+def test_new_table_without_rows(spark, scratch_dir):
+    from adrecon.session import read_by_folder, write_by_folder
+
+    rows = spark.createDataFrame([], "client string, seq int")
+    write_by_folder(rows, os.path.join(scratch_dir, "none", "yet"), ["client"])
+    assert read_by_folder(spark, os.path.join(scratch_dir, "none", "yet"), rows.schema).count() == 0
