@@ -20,7 +20,7 @@ from adrecon.functions.times import broadcast_minute, fraction_air_seconds, text
 from adrecon.operators.matching import AIRING
 from adrecon.plans import conform
 from adrecon.plans.reconcile import REPORT_COLUMNS, REPORT_COLUMNS_B, Reconciliation
-from adrecon.session import materialize, read_by_folder, work_dir, write_by_folder, write_table
+from adrecon.session import read_by_folder, work_dir, write_by_folder, write_table
 from adrecon.sources.exports import load_log_exports
 from adrecon.sources.tables import read_table
 
@@ -280,7 +280,7 @@ def reports_from_exports(spark: SparkSession, logs: dict[str, str], plan_cells:
     path = path or work_dir(spark, "reports")
     reports = []
     for layout, folder in sorted(logs.items()):
-        log = materialize(spark, load_log_exports(spark, folder, f"{path}/unreadable-{layout}", layout=layout), f"exports-{layout}")
+        log = load_log_exports(spark, folder, f"{path}/unreadable-{layout}", layout=layout)
         report = Reconciliation(spark, log, plan_cells, layout=layout, cutoff=cutoff).report
         written = write_report(spark, report, f"{path}/report-{layout}", REPORT_COLUMNS_B if layout == "B" else REPORT_COLUMNS)
         reports.append(written.select(F.lit(layout).alias("layout"), *REPORT_COLUMNS))

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from adrecon.functions.dates import day_first_date
 from adrecon.plans.review import conform_spend, unreadable_amounts
-from adrecon.session import work_dir, write_table
+from adrecon.session import materialize, work_dir, write_table
 from adrecon.sources.tables import LAYOUT_KEYS, bind_key_columns, fold_header, read_spend_csv
 
 #: Columns of each layout's log and their types.
@@ -89,7 +89,8 @@ def load_log_exports(spark: SparkSession, path: str, unreadable_path: str | None
         raise ValueError(f"no log export with a header in {path}")
     date = next(c for c, field in key_fields.items() if field == "date")
     dated = rows.withColumn("date_text", F.col(date)).withColumn(date, day_first_date(F.col("date_text")))
-    typed = dated.select(*[F.col(c).try_cast(t).alias(c) for c, t in columns.items()], "date_text")
+    # Written, so that the text is parsed once for the rows set apart and for whatever reads the log.
+    typed = materialize(spark, dated.select(*[F.col(c).try_cast(t).alias(c) for c, t in columns.items()], "date_text"), f"exports-{layout}")
     write_table(typed.where(F.col(date).isNull() & F.col("date_text").isNotNull()).drop(date),
                 unreadable_path or work_dir(spark, "unreadable-dates"))
     return typed.drop("date_text")

@@ -169,3 +169,14 @@ def test_new_table_without_rows(spark, scratch_dir):
     rows = spark.createDataFrame([], "client string, seq int")
     write_by_folder(rows, os.path.join(scratch_dir, "none", "yet"), ["client"])
     assert read_by_folder(spark, os.path.join(scratch_dir, "none", "yet"), rows.schema).count() == 0
+
+
+def test_log_exports_are_parsed_once(spark, scratch_dir):
+    """What reads the loaded log reads typed rows, not the text again.  The export is made up for the test."""
+    from adrecon.sources.exports import load_log_exports
+
+    with open(os.path.join(scratch_dir, "log.csv"), "w") as out:
+        out.write("row_id,datep,supportp,heurep,marque\n1,05/03/2026,2M,20:30,Abc\n2,NC,2M,21:30,Abc\n")
+    log = load_log_exports(spark, scratch_dir, os.path.join(scratch_dir, "..", os.path.basename(scratch_dir) + "-unreadable"))
+    assert [(r["row_id"], str(r["datep"])) for r in log.orderBy("row_id").collect()] == [(1, "2026-03-05"), (2, "None")]
+    assert all(f.endswith(".parquet") for f in log.inputFiles())
